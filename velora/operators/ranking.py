@@ -42,7 +42,8 @@ def cumulative_from_top(
     higher = Window.partitionBy(*groups).orderBy(F.desc("_cb")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups, "_cb", *[F.coalesce(F.sum(v).over(higher), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
-    d = d.join(offsets, [*groups, "_cb"])
+    # Offsets hold one row per group and bucket: bounded, so broadcast.
+    d = d.join(F.broadcast(offsets), [*groups, "_cb"])
     within = Window.partitionBy(*groups, "_cb").orderBy(F.desc(score_col)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return d.withColumns(
@@ -54,7 +55,8 @@ def ascending_position(df: DataFrame, order_cols: list[str], prefix: int = TEXT_
     """Add ``position``: 1-based rank of each row in ascending order of ``order_cols``.
 
     The first order column is text; its leading ``prefix`` characters form
-    the buckets, which keep text order.
+    the buckets, which keep text order. Balance depends on how the keys
+    spread over their prefixes (even for hex ids); results never do.
     """
     d = df.withColumn("_pb", F.substring(F.col(order_cols[0]).cast("string"), 1, prefix))
     totals = d.groupBy("_pb").agg(F.count("*").alias("_n"))
@@ -63,3 +65,69 @@ def ascending_position(df: DataFrame, order_cols: list[str], prefix: int = TEXT_
     d = d.join(offsets, d["_pb"].eqNullSafe(offsets["_pb"])).drop(offsets["_pb"])
     within = Window.partitionBy("_pb").orderBy(*[F.asc_nulls_first(c) for c in order_cols])
     return d.withColumn("position", F.row_number().over(within) + F.col("_off")).drop("_pb", "_off")
+
+
+# Buckets per group for ascending cumulative counts of arbitrary values.
+VALUE_BUCKETS = 64
+
+
+def cumulative_ascending(
+    df: DataFrame,
+    value_col: str,
+    count_col: str,
+    group_cols: list[str],
+    buckets: int = VALUE_BUCKETS,
+) -> DataFrame:
+    """Add ``cum``: the sum of ``count_col`` over rows of the group with value <= this row's.
+
+    ``df`` holds one row per (group, distinct value). Bucket edges are
+    approximate quantiles of each group's values (a bounded table of
+    ``buckets`` edges per group), so buckets are balanced whatever the
+    value range.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*group_cols).agg(F.percentile_approx(value_col, probs, 1000).alias("_edges"))
+    d = df.join(F.broadcast(edges), group_cols)
+    d = d.withColumn("_cb", F.size(F.filter("_edges", lambda e: e < F.col(value_col)))).drop("_edges")
+    totals = d.groupBy(*group_cols, "_cb").agg(F.sum(count_col).alias("_t"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_cb", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*group_cols, "_cb").orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (
+        d.join(F.broadcast(offsets), [*group_cols, "_cb"])
+        .withColumn("cum", F.sum(count_col).over(within) + F.col("_off"))
+        .drop("_cb", "_off")
+    )
+
+
+def _answers(rank: Column) -> Column:
+    """True for the distinct value holding 1-based ``rank``: ``cum - count < rank <= cum``."""
+    return (F.col("cum") - F.col("_c") < rank) & (rank <= F.col("cum"))
+
+
+def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+    """Quantiles by linear interpolation at position ``(n - 1) q`` of the sorted values.
+
+    ``long_df`` has one row per value (NULLs already removed). Values are
+    counted per distinct value and ranked with ``cumulative_ascending``,
+    so no group is ever gathered in one task. Returns one row per group
+    with a column per entry of ``probs``.
+    """
+    counts = long_df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_c"))
+    ranked = cumulative_ascending(counts, value_col, "_c", group_cols)
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    wanted = []
+    for name, q in probs.items():
+        h = (F.col("_n") - 1) * F.lit(q)
+        wanted.append(F.struct(F.lit(name).alias("_q"), (F.floor(h) + 1).alias("_lo"),
+                               (F.ceil(h) + 1).alias("_hi"), (h - F.floor(h)).alias("_frac")))
+    # One row per group and quantile: a bounded table, broadcast to the ranks.
+    targets = F.broadcast(sizes.select(*group_cols, F.inline(F.array(*wanted))))
+    lo = ranked.join(targets, group_cols).filter(_answers(F.col("_lo"))).select(
+        *group_cols, "_q", "_frac", F.col(value_col).alias("_vlo"))
+    hi = ranked.join(targets, group_cols).filter(_answers(F.col("_hi"))).select(
+        *group_cols, "_q", F.col(value_col).alias("_vhi"))
+    picked = lo.join(hi, [*group_cols, "_q"]).select(
+        *group_cols, "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_v"))
+    return picked.groupBy(*group_cols).pivot("_q", list(probs)).agg(F.first("_v"))
