@@ -83,8 +83,9 @@ def _amount_sum() -> Column:
     return F.col("amount").cast(AMOUNT_SUM_TYPE)
 
 
-def amount_ratio_columns(avg: Column, amount: Column = F.col("amount")) -> dict[str, Column]:
+def amount_ratio_columns(avg: Column, amount: Column | None = None) -> dict[str, Column]:
     """Ratio to the 30-day average, its log and the five-times spike flag."""
+    amount = F.col("amount") if amount is None else amount
     ratio = F.try_divide(amount, avg + F.lit(AMOUNT_RATIO_EPS))
     return {
         "amount_over_user_avg": ratio,
@@ -105,8 +106,9 @@ def amount_anomaly_features(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_M
     return out.withColumns(amount_ratio_columns(F.col("avg_amount_30d"))).drop("_n30", "_s30")
 
 
-def log_amount(amount: Column = F.col("amount")) -> Column:
+def log_amount(amount: Column | None = None) -> Column:
     """ln(1 + amount), NULL when amount is at most -1."""
+    amount = F.col("amount") if amount is None else amount
     return F.when(amount > -1, F.log1p(amount))
 
 
