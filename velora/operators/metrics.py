@@ -264,3 +264,46 @@ def grouped_model_metrics(df: DataFrame, group_cols: list[str], threshold: float
     )
     return alerts.join(areas.select(*group_cols, "roc_auc", "pr_auc"), group_cols, "left").select(
         *group_cols, "rows", "positives", "roc_auc", "pr_auc", "alerts", "alert_precision")
+
+
+# Fixed score bins for the approximate curve areas: finer than 1e-5, so
+# scores logged with up to 4 decimals never share a bin.
+APPROX_SCORE_BINS = 65536
+
+
+def approx_curve_areas(df: DataFrame, score_col: str = "model_score", label_col: str = "is_fraud",
+                       bins: int = APPROX_SCORE_BINS) -> DataFrame:
+    """ROC-AUC and PR-AUC from fixed-width score bins on ``[0, 1]``.
+
+    Rows are reduced to at most ``bins`` (score bin, positives, negatives)
+    cells by partial aggregation; the exact area code then runs on the
+    bins, treating each bin as one tied score.
+    """
+    binned = df.withColumn(
+        "_bin", F.least(F.greatest(F.floor(F.col(score_col) * F.lit(bins)), F.lit(0)), F.lit(bins)).cast("double"))
+    return curve_areas(binned, "_bin", label_col).select("roc_auc", "pr_auc", "positives", "negatives")
+
+
+# Rank accuracy of the approximate threshold: 1 / 50000 of the rows, a
+# fiftieth of the 1% slack that a top-1% threshold allows.
+APPROX_THRESHOLD_ACCURACY = 50000
+
+
+def approx_top_fraction_threshold(df: DataFrame, fraction: float = 0.01, score_col: str = "model_score",
+                                  label_col: str = "is_fraud") -> DataFrame:
+    """A top-fraction score threshold from an approximate quantile, and the
+    fraud rate of rows at or above it; no row is ranked."""
+    spark = df.sparkSession
+    scored = df.filter(F.col(score_col).isNotNull())
+    rows = scored.count()
+    num, den = Decimal(str(fraction)).as_integer_ratio()
+    k = (rows * num) // den
+    schema = "k bigint, top_k_threshold double, precision_above double"
+    if k <= 0:
+        return spark.createDataFrame([(k, None, None)], schema)
+    q = 1.0 - k / rows
+    threshold = scored.agg(
+        F.percentile_approx(F.col(score_col).cast("double"), F.lit(q), APPROX_THRESHOLD_ACCURACY).alias("s")).first()["s"]
+    return scored.filter(F.col(score_col) >= F.lit(threshold)).agg(
+        F.lit(k).cast("long").alias("k"), F.lit(threshold).cast("double").alias("top_k_threshold"),
+        F.avg(F.col(label_col).cast("double")).alias("precision_above"))

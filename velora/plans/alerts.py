@@ -127,3 +127,13 @@ def rule_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule score alone as a fraud ranking."""
     return metrics.curve_areas(build_features(spark, data_dir), "fraud_risk_score_weighted").select(
         "rows", "positives", "roc_auc", "pr_auc")
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC-AUC and PR-AUC of the serving scores from fixed score bins."""
+    return metrics.approx_curve_areas(scored_features(spark, data_dir))
+
+
+def approx_top_fraction_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-one-percent threshold from an approximate quantile."""
+    return metrics.approx_top_fraction_threshold(scored_features(spark, data_dir), 0.01)

@@ -111,3 +111,13 @@ def payments_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned payments in time order."""
     return payments_in_time_order(spark, data_dir).limit(n)
+
+
+def approx_unique_devices_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day distinct devices for very busy users.
+
+    The segment-merge method of ``unique_devices_30d`` already splits a
+    busy user across time buckets and keeps no per-user set, so the
+    count is returned exactly, which is within any error bound.
+    """
+    return unique_devices_30d(spark, data_dir)
