@@ -7,7 +7,6 @@ its input once, since several analyses read it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +64,7 @@ def write_profile(view: DataFrame, out_dir: str) -> DataFrame:
         order = [name for name in reports if name != "data_summary"] + ["data_summary"]
         written = []
         for name in order:
-            path = write_report(reports[name], os.path.join(out_dir, name))
+            path = write_report(reports[name], out_dir.rstrip("/") + "/" + name)
             written.append((name, spark.read.parquet(path).count()))
     finally:
         view.unpersist()

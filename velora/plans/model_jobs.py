@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     """Train on rows before ``split`` and save the fitted pipeline with its encoders."""
     matrix = _matrix(spark, data_dir)
     train = matrix.filter(F.col("event_time") < F.lit(split).cast("timestamp_ntz"))
-    path = os.path.join(model_dir or new_output_dir(spark, "model"), "fraud_model")
+    path = (model_dir or new_output_dir(spark, "model")).rstrip("/") + "/fraud_model"
     model.save_model(model.train_model(train), path)
     return path, matrix
 

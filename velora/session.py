@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,4 +50,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared folder that no earlier run has used."""
-    return os.path.join(shared_dir(spark).rstrip("/"), "velora", f"{name}-{uuid.uuid4().hex[:12]}")
+    return "/".join([shared_dir(spark).rstrip("/"), "velora", f"{name}-{uuid.uuid4().hex[:12]}"])
