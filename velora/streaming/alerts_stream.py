@@ -56,7 +56,7 @@ class AlertStream:
         self.progress = join(state_dir, "progress")
 
     def _fresh(self, kind: str, batch_id: int) -> str:
-        return join(self.state_dir, kind, f"b={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        return join(self.state_dir, kind, f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         payments = batch.filter(F.col(_KIND) == "payment").select("p.*")

@@ -4,7 +4,7 @@ A payment's features depend on every earlier payment of its user, and
 rows arrive up to ``lateness`` after they happen. Each micro-batch
 
 1. appends the arriving rows, cleaned, to a state table (one folder per
-   batch, partitioned by event date);
+   batch, sorted by event time);
 2. moves the cutoff to ``latest received_at - lateness``: every row with
    an event time at or before it has arrived;
 3. emits the rows with event times between the previous and the new
@@ -33,8 +33,8 @@ from velora.config import DAY
 from velora.operators import cleaning, features
 from velora.streaming.feeds import join, read_markers, write_marker
 
+_COUNTS_SCHEMA = "user_id bigint, _done bigint"
 _BATCH = "_batch"
-_DATE = "_event_date"
 DEFAULT_LATENESS = dt.timedelta(days=4)
 
 
@@ -56,7 +56,7 @@ class FeatureStream:
         self.progress = join(state_dir, "progress")
 
     def _fresh(self, kind: str, batch_id: int) -> str:
-        return join(self.state_dir, kind, f"b={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        return join(self.state_dir, kind, f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id, final=False)
@@ -77,15 +77,17 @@ class FeatureStream:
         markers = read_markers(self.spark, self.progress)
         if batch_id in markers:
             return  # committed before a restart
+        if any(m.get("final") for m in markers.values()):
+            raise RuntimeError("this stream was flushed as ended; start a new state folder for new input")
         earlier = [markers[k] for k in sorted(markers) if k < batch_id]
         prev = earlier[-1] if earlier else None
         prev_cutoff = dt.datetime.fromisoformat(prev["cutoff"]) if prev and prev["cutoff"] else None
 
-        cleaned = cleaning.clean_payments(batch, as_of=self.as_of).withColumns(
-            {_BATCH: F.lit(batch_id), _DATE: F.to_date("event_time")})
+        cleaned = cleaning.clean_payments(batch, as_of=self.as_of).withColumn(_BATCH, F.lit(batch_id))
         schema = cleaned.schema
         arrived_path = self._fresh("arrived", batch_id)
-        cleaned.write.partitionBy(_DATE).parquet(arrived_path)
+        # Sorted by event time, so Parquet statistics let later batches skip old row groups.
+        cleaned.sortWithinPartitions("event_time").write.parquet(arrived_path)
         stats = self.spark.read.schema(schema).parquet(arrived_path).agg(
             F.max("received_at").alias("recv"), F.min("event_time").alias("first")).first()
 
@@ -96,7 +98,7 @@ class FeatureStream:
             cutoff = prev_cutoff
 
         paths = [m["arrived"] for m in earlier] + [arrived_path]
-        arrived = self.spark.read.schema(schema).parquet(*paths).drop(_DATE)
+        arrived = self.spark.read.schema(schema).parquet(*paths)
         emitted_path = self._fresh("emitted", batch_id)
         counts_path = self._fresh("counts", batch_id)
         self._emit(arrived, batch_id, prev, prev_cutoff, cutoff, stats["first"], emitted_path, counts_path)
@@ -106,6 +108,7 @@ class FeatureStream:
             "max_received": max_recv.isoformat(sep=" ") if max_recv else None,
             "final": final,
             "input_schema": batch.schema.json(),
+            "output_schema": self.output_schema.json(),
         })
 
     def _emit(self, arrived: DataFrame, batch_id: int, prev: dict | None, prev_cutoff: dt.datetime | None,
@@ -127,9 +130,9 @@ class FeatureStream:
         inside = feats.filter(before_prev & F.col("user_id").isNotNull()).groupBy("user_id").agg(
             F.count("*").alias("_inside"))
         if prev is not None:
-            done = self.spark.read.parquet(prev["counts"])
+            done = self.spark.read.schema(_COUNTS_SCHEMA).parquet(prev["counts"])
         else:
-            done = self.spark.createDataFrame([], "user_id bigint, _done bigint")
+            done = self.spark.createDataFrame([], _COUNTS_SCHEMA)
         out = (
             feats.filter(in_slice)
             .join(inside, "user_id", "left").join(done, "user_id", "left")
@@ -142,7 +145,9 @@ class FeatureStream:
         columns = [c for c in feats.columns if c != _BATCH]
         final_rows = out.select(*[F.col(f"`{c}`") for c in columns]).persist()
         try:
-            self.transform(final_rows).write.parquet(emitted_path)
+            emitted = self.transform(final_rows)
+            self.output_schema = emitted.schema
+            emitted.write.parquet(emitted_path)
             new_counts = final_rows.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
                 F.count("*").alias("_done"))
             done.unionByName(new_counts).groupBy("user_id").agg(F.sum("_done").alias("_done")).write.parquet(counts_path)
@@ -153,13 +158,20 @@ class FeatureStream:
         """Every emitted row so far."""
         markers = read_markers(self.spark, self.progress)
         paths = [markers[k]["emitted"] for k in sorted(markers)]
-        return self.spark.read.parquet(*paths)
+        schema = T.StructType.fromJson(json.loads(markers[max(markers)]["output_schema"]))
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def run_feature_stream(stream: DataFrame, state_dir: str, as_of: str,
                        lateness: dt.timedelta = DEFAULT_LATENESS,
-                       transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Consume the available input, flush, and return the emitted rows."""
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       finish: bool = True) -> DataFrame:
+    """Consume the available input and return the emitted rows.
+
+    With ``finish`` the input is taken as ended and the remaining rows are
+    flushed; without it the run stops with its state saved, and a later
+    run on the same state folder resumes where it stopped.
+    """
     handler = FeatureStream(stream.sparkSession, state_dir, as_of, lateness, transform)
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -168,5 +180,6 @@ def run_feature_stream(stream: DataFrame, state_dir: str, as_of: str,
         .start()
     )
     query.awaitTermination()
-    handler.flush()
+    if finish:
+        handler.flush()
     return handler.result()
