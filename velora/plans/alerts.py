@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from velora.config import ALERT_THRESHOLD, SERVING_MODEL, SHADOW_MODEL
 from velora.operators import metrics, scores
 from velora.plans.features import build_features
+from velora.session import shared_dir
 from velora.sources.tables import read_table
 
 
@@ -25,6 +26,17 @@ def scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.scored_features(build_features(spark, data_dir), read_table(spark, data_dir, "model_scores"))
 
 
+def materialized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows written once to the shared checkpoint folder.
+
+    Jobs that take a few small decisions on the driver (a row count, a
+    cutoff score) before their main query read this copy instead of
+    recomputing the feature stage for each step; it also cuts the lineage.
+    """
+    shared_dir(spark)
+    return scored_features(spark, data_dir).checkpoint(eager=True)
+
+
 def flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored payment with its alert flag at the 0.85 threshold."""
     return scores.flag_alerts(scored_features(spark, data_dir), ALERT_THRESHOLD).select(
@@ -83,22 +95,18 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate among the top one percent of scored payments."""
-    return metrics.precision_at_k(scored_features(spark, data_dir), 0.01)
+    return metrics.precision_at_k(materialized_scores(spark, data_dir), 0.01)
 
 
 def top_fraction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top one percent of scored payments by score."""
-    return metrics.top_fraction_rows(scored_features(spark, data_dir), 0.01).select(
+    return metrics.top_fraction_rows(materialized_scores(spark, data_dir), 0.01).select(
         "transaction_id", "received_at", "user_id", "model_score", "is_fraud")
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job's evaluation block in one row."""
-    scored = scored_features(spark, data_dir).persist()
-    try:
-        return metrics.evaluation_report(scored, ALERT_THRESHOLD, 0.01)
-    finally:
-        scored.unpersist()
+    return metrics.evaluation_report(materialized_scores(spark, data_dir), ALERT_THRESHOLD, 0.01)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +144,4 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_fraction_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-one-percent threshold from an approximate quantile."""
-    return metrics.approx_top_fraction_threshold(scored_features(spark, data_dir), 0.01)
+    return metrics.approx_top_fraction_threshold(materialized_scores(spark, data_dir), 0.01)
