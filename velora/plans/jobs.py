@@ -27,8 +27,12 @@ HISTOGRAM_REPORT_FEATURES = ["velocity_1h", "velocity_24h", "unique_devices_30d"
 _REPORT_SCHEMA = "report string, rows bigint"
 
 
-def profile_reports(view: DataFrame) -> dict[str, DataFrame]:
-    """The report tables of the exploratory profile, skipping absent columns."""
+def profile_reports(view: DataFrame, shared: list[DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The report tables of the exploratory profile, skipping absent columns.
+
+    Results that several reports slice (the box-plot statistics) are
+    persisted and appended to ``shared`` for the caller to release.
+    """
     cols = set(view.columns)
     reports: dict[str, DataFrame] = {
         "missing_values": profiling.null_counts(view),
@@ -41,7 +45,9 @@ def profile_reports(view: DataFrame) -> dict[str, DataFrame]:
             reports[f"{feature}_distribution"] = profiling.histogram(view, [feature], 30)
     box_features = [f for f in BOX_REPORT_FEATURES if f in cols]
     if box_features:
-        stats = profiling.box_stats(view, box_features)
+        stats = profiling.box_stats(view, box_features).persist()
+        if shared is not None:
+            shared.append(stats)
         for feature in box_features:
             reports[f"{feature}_by_fraud"] = stats.filter(F.col("feature") == feature)
     numeric = profiling.numeric_columns(view, exclude=("user_id", "device_id"))
@@ -59,14 +65,17 @@ def write_profile(view: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = view.sparkSession
     view = view.persist()
+    shared: list[DataFrame] = []
     try:
-        reports = profile_reports(view)
+        reports = profile_reports(view, shared)
         order = [name for name in reports if name != "data_summary"] + ["data_summary"]
         written = []
         for name in order:
             path = write_report(reports[name], out_dir.rstrip("/") + "/" + name)
             written.append((name, spark.read.parquet(path).count()))
     finally:
+        for df in shared:
+            df.unpersist()
         view.unpersist()
     return spark.createDataFrame(written, _REPORT_SCHEMA)
 
