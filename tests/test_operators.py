@@ -258,3 +258,17 @@ def test_duplicate_counts(spark):
     assert (dup["rows"], dup["deliveries"], dup["amounts"]) == (3, 2, 2)
     latest = {r["transaction_id"]: r for r in quality.latest_deliveries(df).collect()}
     assert latest["x"]["amount"] == 2.0 and len(latest) == 2
+
+
+def test_automatic_bucket_width_shrinks_for_a_busy_user(spark):
+    from velora.functions.timecols import epoch_micros
+    from velora.operators.rolling import choose_bucket_width
+
+    # Made-up burst: 120 payments of one user within one hour.
+    rows = [(f"b{i:03d}", T0 + dt.timedelta(seconds=20 * i), 5, "d1", 1.0) for i in range(120)]
+    df = payments(spark, rows)
+    width = choose_bucket_width(df, "user_id", epoch_micros(F.col("event_time")), target_rows=30)
+    assert 1_000_000 <= width < 3_600_000_000
+    auto = features.build_features(df, bucket_micros="auto").orderBy("transaction_id").collect()
+    fixed = features.build_features(df).orderBy("transaction_id").collect()
+    assert [tuple(r) for r in auto] == [tuple(r) for r in fixed]

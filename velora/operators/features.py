@@ -42,38 +42,38 @@ def user_history(
     spec: RollingSpec,
     user_col: str = "user_id",
     time_col: str = "event_time",
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    bucket_micros: int | str = DEFAULT_BUCKET_MICROS,
 ) -> DataFrame:
     """Per-user window columns of ``spec`` for every row of a cleaned feed."""
     return rolling_features(df, user_col, epoch_micros(F.col(time_col)), spec, bucket_micros)
 
 
-def running_tx_count(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def running_tx_count(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Lifetime position of each row in its user's time order, as ``tx_count_1d``
     and ``tx_count_7d`` (both lifetime counts). NULL for rows without a user."""
     spec = RollingSpec(positions={"tx_count_1d": _ties(df)})
     return user_history(df, spec, bucket_micros=bucket_micros).withColumn("tx_count_7d", F.col("tx_count_1d"))
 
 
-def rolling_tx_counts(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def rolling_tx_counts(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Trailing 24-hour and 7-day counts of the user's rows, ``(t - L, t]``."""
     spec = RollingSpec(counts={"tx_count_1d_window": DAY, "tx_count_7d_window": 7 * DAY})
     return user_history(df, spec, bucket_micros=bucket_micros)
 
 
-def transaction_velocity(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def transaction_velocity(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """``velocity_1h`` and ``velocity_24h``: the user's rows in the trailing hour and day."""
     spec = RollingSpec(counts={"velocity_1h": HOUR, "velocity_24h": DAY})
     return user_history(df, spec, bucket_micros=bucket_micros)
 
 
-def velocity_30d(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def velocity_30d(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """The user's rows in the trailing 30 days, ``(t - 30d, t]``."""
     spec = RollingSpec(counts={"velocity_30d": 30 * DAY})
     return user_history(df, spec, bucket_micros=bucket_micros)
 
 
-def unique_devices_30d(df: DataFrame, device_col: str = "device_id", bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def unique_devices_30d(df: DataFrame, device_col: str = "device_id", bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Distinct non-null devices of the user over ``[t - 30d, t]``, both edges in."""
     spec = RollingSpec(distincts={"unique_devices_30d": (device_col, 30 * DAY)})
     return user_history(df, spec, bucket_micros=bucket_micros)
@@ -99,7 +99,7 @@ def _average(sum_col: str, count_col: str) -> Column:
     return F.coalesce(F.try_divide(F.col(sum_col).cast("double"), F.col(count_col)), F.lit(0.0))
 
 
-def amount_anomaly_features(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def amount_anomaly_features(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """``avg_amount_30d`` over ``(t - 30d, t]`` and the features derived from it."""
     spec = RollingSpec(counts={"_n30": 30 * DAY}, sums={"_s30": (_amount_sum(), 30 * DAY)})
     out = user_history(df, spec, bucket_micros=bucket_micros).withColumn("avg_amount_30d", _average("_s30", "_n30"))
@@ -118,7 +118,7 @@ def risk_rule_columns() -> dict[str, Column]:
     return {**points, "fraud_risk_score_weighted": rules.risk_score()}
 
 
-def build_features(df: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS, device_col: str = "device_id") -> DataFrame:
+def build_features(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS, device_col: str = "device_id") -> DataFrame:
     """The full feature table from a cleaned feed, one row per input row.
 
     One pass over per-user history computes the running position, the

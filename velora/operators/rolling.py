@@ -86,19 +86,49 @@ def _segment_events(rows: DataFrame, key: str, value: str, length: int, name: st
     return pairs.select(key, F.inline(F.filter(F.array(start, end), lambda e: e.isNotNull())))
 
 
+# Rows the busiest (key, bucket) should hold when the width is chosen from the data.
+TARGET_BUCKET_ROWS = 2_000_000
+# Narrowest bucket chosen automatically: one second.
+MIN_BUCKET_MICROS = 1_000_000
+
+
+def choose_bucket_width(df: DataFrame, key: str, time_micros: Column, target_rows: int = TARGET_BUCKET_ROWS,
+                        widest: int = DEFAULT_BUCKET_MICROS) -> int:
+    """The widest bucket, at most ``widest``, whose busiest (key, bucket) holds about ``target_rows``.
+
+    One partial-aggregated count per (key, bucket) finds the busiest
+    bucket at the widest width; the width shrinks in proportion. Rows at
+    the same instant always share a bucket, so ties are never split.
+    """
+    busiest = (
+        df.filter(F.col(key).isNotNull())
+        .select(F.col(key), bucket_of(time_micros, widest).alias("_b"))
+        .groupBy(key, "_b").count()
+        .agg(F.max("count").alias("m"))
+        .first()["m"]
+    ) or 0
+    if busiest <= target_rows:
+        return widest
+    return max(MIN_BUCKET_MICROS, widest * target_rows // busiest)
+
+
 def rolling_features(
     df: DataFrame,
     key: str,
     time_micros: Column,
     spec: RollingSpec,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    bucket_micros: int | str = DEFAULT_BUCKET_MICROS,
 ) -> DataFrame:
     """Add the columns of ``spec`` to every row of ``df``.
 
     Rows whose key or time is NULL belong to no history: their counts and
     distinct counts are 0, sums and positions NULL. Output rows are the
     input rows, one for one, with the input columns unchanged.
+    ``bucket_micros="auto"`` picks the width from the data (see
+    ``choose_bucket_width``); any width gives the same result.
     """
+    if bucket_micros == "auto":
+        bucket_micros = choose_bucket_width(df, key, time_micros)
     columns = df.columns
     count_names = list(spec.counts)
     sum_names = list(spec.sums)
