@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,10 @@ from velora.llm.tables import stored
 
 COORDINATES = 256
 BANDS, ROWS = 36, 7
-# Four standard deviations of the estimate from COORDINATES at a similarity of 0.8.
-MARGIN = 0.1
+# About two and a half standard deviations of the estimate from COORDINATES at a similarity of 0.8.
+MARGIN = 0.06
+# Nodes of one band that are compared in one go.
+BLOCK_NODES = 512
 
 
 def dart_signatures(elements: np.ndarray, bounds: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -136,6 +139,37 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(same)], names=["a", "b", "similarity"])
 
 
+def _compare_blocks(least: float):
+    """Compares nodes of different groups within each run of rows that share ``band``, ``low`` and ``high``.
+
+    Gives only the pairs whose marks suggest a similarity of at least ``least``.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                left = pa.Table.from_batches([batch] if left is None else [*left.to_batches(), batch])
+            if left is None or not len(left):
+                continue
+            band, low, high, own, node, group = (left[c].to_numpy() for c in ("band", "low", "high", "own", "node", "component"))
+            cuts = np.flatnonzero((band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+            cuts = [0, *cuts.tolist(), *([len(band)] if batch is None else [])]  # the last run may go on in the next batch
+            marks = np.frombuffer(b"".join(left["marks"].slice(0, cuts[-1]).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            found = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                for i in range(a, b - 1):
+                    other = np.flatnonzero((group[i + 1 : b] != group[i]) & ((own[i + 1 : b] != own[i]) | (low[i] == high[i]))) + i + 1
+                    if len(other):
+                        same = ((marks[other] == marks[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+                        found += [(min(node[i], node[j]), max(node[i], node[j]), s) for j, s in zip(other[same >= least], same[same >= least])]
+            left = left.slice(cuts[-1])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))], names=["a", "b", "similarity"])
+
+    return compare
+
+
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds the weighted Jaccard similarity of two nodes from all their elements."""
     for batch in batches:
@@ -156,9 +190,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Documents with equal signatures are one node from the start, so thousands of
     copies weigh as much as one. Nodes that share a band of their signatures are
-    candidates. Each is compared with one node of the band, then nodes of one
-    band that are still in different groups with each other, so that no pair
-    within a large group is listed.
+    candidates. Each is compared with one node of the band, the one that meets
+    most others. Then nodes of one band that are still in different groups are
+    compared in blocks, which list only the pairs that may be similar.
 
     Null and empty texts are copies of each other. Texts with fewer words than
     ``width`` are compared as a whole. Rows with equal or null keys take part like
@@ -171,19 +205,28 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         .select("node", "first", "copies", "one.*"), "nodes",
     )
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    # The smallest node speaks for a band, so that a group's bands have few heads in all.
-    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(banded.join(heads, "band"), "shared-bands")
-    links = _links(shared.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")), nodes, rows, similarity, width)
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(banded.join(sizes, "band"), "shared-bands")
+    # The node that meets most others speaks for a band: near it lies most of a large group.
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    heads = shared.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("head")).select("band", F.col("head.node").alias("head"))
+    pairs = shared.join(heads, "band").where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+    sides = pairs.join(nodes.select(F.col("node").alias("a"), F.col("marks").alias("left")), "a").join(nodes.select(F.col("node").alias("b"), F.col("marks").alias("right")), "b")
+    least = similarity - MARGIN
+    links = _links(sides.select("a", "b", "left", "right").mapInArrow(_estimate, _PAIRS).where(F.col("similarity") >= least), nodes, rows, similarity, width)
     groups = connected_components(links)
 
-    # Nodes that met in a band but whose groups differ so far.
-    known = shared.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = known.join(mixed, "band")
-    left, right = apart.alias("l"), apart.alias("r")
-    rest = left.join(right, F.expr("l.band = r.band and l.component < r.component")).select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-    more = _links(rest, nodes, rows, similarity, width)
+    # Nodes that met in a band but whose groups differ so far. Bands of many nodes
+    # are cut into blocks, and every two blocks are compared where they meet.
+    known = shared.join(groups, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("component"))
+    mixed = known.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("band")
+    blocks = F.ceil(F.col("n") / BLOCK_NODES)
+    apart = (
+        known.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component")
+        .join(nodes.select("node", "marks"), "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    )
+    more = _links(apart.mapInArrow(_compare_blocks(least), _PAIRS).groupBy("a", "b").agg(F.max("similarity").alias("similarity")), nodes, rows, similarity, width)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
@@ -193,17 +236,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     return sketches.select(F.col("key").alias(key), "node").join(named, "node").select(key, "class_id", "members")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The pairs of nodes that are similar.
+_PAIRS = "a long, b long, similarity double"
+
 
-    Marks settle the clear cases. For pairs within ``MARGIN`` of the threshold
+def _links(estimated: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float, width: int) -> DataFrame:
+    """Of pairs with an estimated similarity, those that are similar.
+
+    The estimate settles the clear cases. For pairs within ``MARGIN`` of the threshold
     the texts are read again and compared in full.
     """
-    schema = "a long, b long, similarity double"
-    sides = lambda pairs, one: pairs.join(one.toDF("a", "left"), "a").join(one.toDF("b", "right"), "b").select("a", "b", "left", "right")
-    judged = stored(
-        sides(pairs.distinct(), nodes.select("node", "marks")).mapInArrow(_estimate, schema).where(F.col("similarity") >= similarity - MARGIN), "candidates"
-    )
+    judged = stored(estimated, "candidates")
     close = judged.where(F.col("similarity") < similarity + MARGIN).select("a", "b")
     sure = judged.where(F.col("similarity") >= similarity + MARGIN).select("a", "b")
     if close.isEmpty():
@@ -222,5 +264,6 @@ def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: floa
 
     read = rows.join(asked, "text_id").select("node", "text").mapInArrow(elements, "node long, elements binary")
     full = stored(read.groupBy("node").agg(F.min("elements").alias("elements")), "elements")
-    checked = sides(close, full).mapInArrow(_exact, schema).where(F.col("similarity") >= similarity)
+    both = close.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b").select("a", "b", "left", "right")
+    checked = both.mapInArrow(_exact, _PAIRS).where(F.col("similarity") >= similarity)
     return stored(sure.unionByName(checked.select("a", "b")), "links")
