@@ -17,7 +17,7 @@ REMEMBERED_WORDS = 2_000_000
 
 
 class WordTokens:
-    """Token ids of texts, for a vocabulary that drops white space and never joins words across it.
+    """Token ids of texts, for a vocabulary that drops white space and joins no words across it, nor a letter and a stop.
 
     A worker tokenises each distinct word once and remembers up to
     ``REMEMBERED_WORDS`` of them; beyond that it starts afresh.
@@ -25,7 +25,8 @@ class WordTokens:
 
     def __init__(self, vocabulary: str, fold_case: bool):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.letters = W.VISIBLE if fold_case else W.VISIBLE_CASED
+        self.fold_case = fold_case
+        self.letters = (W.VISIBLE if fold_case else W.VISIBLE_CASED)._replace(stops=W.STOPS)
         self.forget()
 
     def forget(self) -> None:
@@ -33,7 +34,13 @@ class WordTokens:
         self.pool, self.used = np.empty(1 << 16, np.uint32), 0
 
     def learn(self, ids: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.fold_case:
+            texts = [t.lower() if t.isascii() else t for t in texts]
+        # Normalising and splitting leave a word of plain letters as it is: the merges alone decide.
+        merge = self.tokenizer.model.tokenize
+        plain = [t.isascii() and t.isalpha() for t in texts]
+        others = iter(self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
+        found = [[token.id for token in merge(t)] if p else next(others).ids for t, p in zip(texts, plain)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))
         while self.used + len(flat) > len(self.pool):

@@ -32,10 +32,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Letters(NamedTuple):
-    """A character class by UTF-8 byte: which bytes belong, and a value for each (0 outside)."""
+    """A character class by UTF-8 byte: which bytes belong, and a value for each (0 outside).
+
+    A byte of ``stops`` is a word of its own where it ends one, after an ASCII letter.
+    """
 
     inside: np.ndarray
     values: np.ndarray
+    stops: np.ndarray | None = None
 
 
 def letters(outside: list[int], fold_case: bool = True) -> Letters:
@@ -53,6 +57,8 @@ ALPHANUMERIC = letters([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x8
 # Everything but ASCII white space.
 VISIBLE = letters([0x20, *range(0x09, 0x0E)])
 VISIBLE_CASED = letters([0x20, *range(0x09, 0x0E)], fold_case=False)
+STOPS = np.isin(np.arange(256), [0x2C, 0x2E])
+_ASCII_LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 
 
 class Words(NamedTuple):
@@ -91,6 +97,11 @@ def split(data: np.ndarray, offsets: np.ndarray, chars: Letters) -> Words:
     borders = offsets[1:-1]
     borders = borders[borders < len(data)]
     first[borders] = inside[borders]
+    if chars.stops is not None:
+        stops = np.flatnonzero(chars.stops[data])
+        follows = np.minimum(stops + 1, len(data) - 1)
+        ends = (stops + 1 == len(data)) | first[follows] | ~inside[follows]
+        first[stops[ends & (stops > 0) & ~first[stops] & _ASCII_LETTERS[data[stops - 1]]]] = True
     starts = np.flatnonzero(first)
     if len(starts):
         # A polynomial in the place within the buffer, shifted back to the word's start.
