@@ -33,3 +33,9 @@ def test_narrow_report_reads_only_its_columns(spark, sf001):
     plan = plan_text(profiling.hourly_volume(spark, sf001))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan and all("amount" not in line and "merchant_category" not in line for line in scan)
+
+
+def test_metrics_plan_no_history_of_users(spark, sf001):
+    for job in (alerts.roc_auc, alerts.alert_summary, alerts.confusion_matrix, alerts.monthly_model_metrics, alerts.flag_alerts):
+        windows = [line for line in plan_text(job(spark, sf001)).splitlines() if "Window [" in line]
+        assert not any("user_id" in line for line in windows), job.__name__

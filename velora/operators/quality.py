@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+import warnings
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velora.functions import rules
+from velora.functions.timecols import epoch_micros
+from velora.operators.ranking import cumulative_ascending
 
 
 def quality_summary(df: DataFrame, approx: bool = False, rsd: float = 0.005) -> DataFrame:
@@ -120,3 +126,74 @@ def rule_band_counts(df: DataFrame, label_col: str = "is_fraud") -> DataFrame:
         .agg(F.count("*").cast("long").alias("rows"), F.count_if(F.col(label_col) == 1).cast("long").alias("frauds"))
         .withColumn("fraud_rate", (F.col("frauds") / F.col("rows")).cast("double"))
     )
+
+
+def attach_features(df: DataFrame, features: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Each row with ``columns`` of the feature row that has its keys, or 0 where there is none.
+
+    Repeated keys of the feature table are reported as a warning and collapsed to
+    their truncated mean first, so the row count stays that of ``df``. A null key
+    matches nothing. Columns of ``df`` with an attached name are replaced.
+    """
+    repeated = duplicate_keys(features, keys)
+    if not repeated.isEmpty():
+        warnings.warn("the feature table repeats keys; their values are averaged", stacklevel=2)
+        features = collapse_duplicates(features, keys, [c for c in columns if c != "rows"]).select(*keys, *columns)
+    own = [c for c in df.columns if c not in columns]
+    joined = df.select(*own).join(features.select(*keys, *columns), keys, "left")
+    return joined.select(*own, *[F.coalesce(c, F.lit(0)).alias(c) for c in columns])
+
+
+def arrival_delays(df: DataFrame, quantiles: dict[str, float], channel: str = "channel") -> DataFrame:
+    """Seconds from event to arrival per channel: count, extremes and the given quantiles.
+
+    A quantile is the smallest delay that this share of delays does not exceed.
+    Ranks run over distinct delays in buckets, so no channel gathers in one task.
+    """
+    delay = epoch_micros("received_at") - epoch_micros("event_time")
+    # Null is a channel of its own, and must survive the joins.
+    known = df.select(F.struct(F.col(channel).isNull().alias("none"), F.coalesce(channel, F.lit("")).alias("name")).alias("_g"), delay.alias("_d")).where("_d is not null")
+    counts = known.groupBy("_g", "_d").agg(F.count("*").alias("_c"))
+    sizes = counts.groupBy("_g").agg(F.sum("_c").alias("rows"))
+    ranked = cumulative_ascending(counts, "_d", "_c", ["_g"]).join(sizes, "_g")
+    seconds = lambda c: c / F.lit(1e6)
+    picks = [seconds(F.min(F.when(F.col("cum") >= F.col("rows") * F.lit(q), F.col("_d")))).alias(name) for name, q in quantiles.items()]
+    out = ranked.groupBy("_g").agg(F.max("rows").alias("rows"), seconds(F.min("_d")).alias("min_delay"), *picks, seconds(F.max("_d")).alias("max_delay"))
+    return out.select(F.when(~F.col("_g.none"), F.col("_g.name")).alias(channel), "rows", "min_delay", *quantiles, "max_delay")
+
+
+def shared_devices(df: DataFrame, span_micros: int) -> DataFrame:
+    """Devices that different accounts used within ``span_micros`` of each other.
+
+    A row is shared if another account's row on the device lies that near. Its
+    nearest one, on either side, is the neighbouring moment or, where only the
+    row's own account was seen then, the one before that account's run began.
+    """
+    rows = df.select("device_id", "user_id", epoch_micros("event_time").alias("t"), "is_fraud").dropna(subset=["device_id", "user_id", "t"])
+    near = rows.groupBy("device_id", "t").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
+    for side, order in (("before", F.col("t").asc()), ("after", F.col("t").desc())):
+        device = Window.partitionBy("device_id").orderBy(order)
+        near = near.withColumn(f"{side}_one", F.lag(F.struct("t", "low", "high")).over(device))
+        one = F.col(f"{side}_one")
+        run_begins = (one["low"] != F.col("low")) | (one["high"] != F.col("high")) | (one["low"] != one["high"])
+        near = near.withColumn(f"{side}_two", F.last(F.when(run_begins, one), ignorenulls=True).over(device.rowsBetween(Window.unboundedPreceding, 0)))
+    other_account = lambda at: F.coalesce((F.abs(F.col(f"{at}.t") - F.col("t")) <= span_micros) & ((F.col(f"{at}.low") != F.col("user_id")) | (F.col(f"{at}.high") != F.col("user_id"))), F.lit(False))
+    same_time = (F.col("low") != F.col("user_id")) | (F.col("high") != F.col("user_id"))
+    is_shared = same_time | other_account("before_one") | other_account("before_two") | other_account("after_one") | other_account("after_two")
+    pairs = rows.join(near, ["device_id", "t"]).where(is_shared).groupBy("device_id", "user_id").agg(F.count("*").alias("account_rows"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    devices = pairs.groupBy("device_id").agg(F.count("*").alias("accounts"), F.sum("account_rows").alias("device_rows"), F.sum("frauds").alias("device_frauds"))
+    return pairs.join(devices, "device_id").select("device_id", "user_id", "account_rows", "accounts", "device_rows", "device_frauds", (F.col("device_frauds") / F.col("device_rows")).alias("fraud_rate"))
+
+
+def text_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values that equal another one but for case, white space or accents, with the group's most frequent form."""
+
+    @F.pandas_udf("string")
+    def plain(values: pd.Series) -> pd.Series:
+        bare = lambda text: "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn").lower()
+        return values.map(lambda text: "".join(bare(text).split()))
+
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows")).withColumn("_plain", plain(column))
+    common = counts.groupBy("_plain").agg(F.min(F.struct((-F.col("rows")).alias("order"), F.col(column).alias("form"))).alias("_first"))
+    named = counts.join(common, "_plain").select(column, F.col("_first.form").alias("common_form"), "rows", (-F.col("_first.order")).alias("common_rows"))
+    return named.where(F.col(column) != F.col("common_form"))

@@ -1,7 +1,7 @@
 """Scoring, alerting and evaluation jobs over a data folder.
 
-The scored rows are the feature rows of the payments feed joined to the
-serving model's current score; alerting and every metric read them.
+Alerting reads the feature rows of the payments feed with the serving
+model's current score; metrics read the cleaned payments with that score.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velora.config import ALERT_THRESHOLD, SERVING_MODEL, SHADOW_MODEL
 from velora.operators import metrics, scores
-from velora.plans.features import build_features
+from velora.plans.features import build_features, clean_payments
 from velora.session import shared_dir
 from velora.sources.tables import read_table
 
@@ -26,20 +26,29 @@ def scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.scored_features(build_features(spark, data_dir), read_table(spark, data_dir, "model_scores"))
 
 
+def scored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned payments with the serving model's current score, and only the columns that metrics read.
+
+    The same rows as ``scored_features``, without each user's history.
+    """
+    payments = clean_payments(spark, data_dir).select("transaction_id", "received_at", "event_time", "user_id", "is_fraud")
+    return scores.scored_features(payments, read_table(spark, data_dir, "model_scores"))
+
+
 def materialized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows written once to the shared checkpoint folder.
 
     Jobs that take a few small decisions on the driver (a row count, a
     cutoff score) before their main query read this copy instead of
-    recomputing the feature stage for each step; it also cuts the lineage.
+    joining the feeds for each step; it also cuts the lineage.
     """
     shared_dir(spark)
-    return scored_features(spark, data_dir).checkpoint(eager=True)
+    return scored_payments(spark, data_dir).checkpoint(eager=True)
 
 
 def flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored payment with its alert flag at the 0.85 threshold."""
-    return scores.flag_alerts(scored_features(spark, data_dir), ALERT_THRESHOLD).select(
+    return scores.flag_alerts(scored_payments(spark, data_dir), ALERT_THRESHOLD).select(
         "transaction_id", "received_at", "model_score", "selected_flag")
 
 
@@ -50,7 +59,7 @@ def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert count and the fraud rate among alerts."""
-    return metrics.alert_summary(scored_features(spark, data_dir), ALERT_THRESHOLD)
+    return metrics.alert_summary(scored_payments(spark, data_dir), ALERT_THRESHOLD)
 
 
 def top_alerts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -66,7 +75,7 @@ def top_alerts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert volume and precision."""
     return (
-        alert_rows(spark, data_dir)
+        scores.alert_rows(scored_payments(spark, data_dir), ALERT_THRESHOLD)
         .groupBy(F.to_date("event_time").alias("day"))
         .agg(F.count("*").cast("long").alias("alerts"), F.count_if(F.col("is_fraud") == 1).cast("long").alias("frauds"))
         .withColumn("precision", (F.col("frauds") / F.col("alerts")).cast("double"))
@@ -75,22 +84,22 @@ def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every distinct serving score."""
-    return metrics.pr_curve(scored_features(spark, data_dir))
+    return metrics.pr_curve(scored_payments(spark, data_dir))
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trapezoid area under the precision-recall curve of the serving scores."""
-    return metrics.pr_auc(scored_features(spark, data_dir))
+    return metrics.pr_auc(scored_payments(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the serving scores, ties half credit."""
-    return metrics.roc_auc(scored_features(spark, data_dir))
+    return metrics.roc_auc(scored_payments(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts at the alert threshold."""
-    return metrics.confusion_matrix(scored_features(spark, data_dir), ALERT_THRESHOLD)
+    return metrics.confusion_matrix(scored_payments(spark, data_dir), ALERT_THRESHOLD)
 
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,22 +120,22 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision and recall at thresholds 0, 0.05, ..., 1."""
-    return metrics.threshold_sweep(scored_features(spark, data_dir), 20)
+    return metrics.threshold_sweep(scored_payments(spark, data_dir), 20)
 
 
 def monthly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and alert precision per calendar month of event time."""
-    scored = scored_features(spark, data_dir).withColumn("month", F.date_format("event_time", "yyyy-MM"))
+    scored = scored_payments(spark, data_dir).withColumn("month", F.date_format("event_time", "yyyy-MM"))
     return metrics.grouped_model_metrics(scored, ["month"], ALERT_THRESHOLD)
 
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving and shadow versions compared on the payments both have scored."""
-    feats = build_features(spark, data_dir).select("transaction_id", "is_fraud")
+    payments = clean_payments(spark, data_dir).select("transaction_id", "is_fraud")
     latest = scores.latest_model_scores(read_table(spark, data_dir, "model_scores")).filter(
         F.col("model_version").isin(SERVING_MODEL, SHADOW_MODEL))
     both = latest.groupBy("transaction_id").agg(F.count_distinct("model_version").alias("_v")).filter("_v = 2")
-    common = feats.join(both.select("transaction_id"), "transaction_id", "left_semi")
+    common = payments.join(both.select("transaction_id"), "transaction_id", "left_semi")
     long = common.join(latest.select("transaction_id", "model_version", "model_score"), "transaction_id")
     return metrics.grouped_model_metrics(long, ["model_version"], ALERT_THRESHOLD)
 
@@ -139,7 +148,7 @@ def rule_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC and PR-AUC of the serving scores from fixed score bins."""
-    return metrics.approx_curve_areas(scored_features(spark, data_dir))
+    return metrics.approx_curve_areas(scored_payments(spark, data_dir))
 
 
 def approx_top_fraction_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

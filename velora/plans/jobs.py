@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velora.config import ALERT_THRESHOLD
-from velora.operators import metrics, profiling, quality, scores
+from velora.operators import cleaning, features, metrics, profiling, quality, scores
 from velora.plans import csv_feed
-from velora.plans.features import AS_OF, build_features, profile_input
+from velora.plans.features import AS_OF, profile_input
 from velora.plans.quality import RANGE_FEATURES
 from velora.session import new_output_dir
 from velora.sources.sinks import read_alerts, write_alerts, write_report
@@ -101,18 +101,21 @@ def run_alerting(
     out_dir: str,
     threshold: float = ALERT_THRESHOLD,
     report: Callable[[str, DataFrame], None] = _print_table,
+    labelled: bool = True,
 ) -> DataFrame:
     """Flag, check, evaluate and export a scored feature table.
 
-    The scored table is persisted once for every summary. Metrics are
-    skipped when the label is absent. Returns the exported CSV read back
+    The scored table is persisted once for every summary. Without labels
+    (``labelled`` false: cleaning has filled the column) every figure that
+    needs one is left out. Returns the exported CSV read back
     with the alert table's types.
     """
     flagged = scores.flag_alerts(scored, threshold).persist()
     try:
-        report("quality", quality.quality_summary(flagged))
+        summary = quality.quality_summary(flagged)
+        report("quality", summary if labelled else summary.drop("fraud_rate"))
         report("ranges", quality.feature_ranges(flagged, [c for c in RANGE_FEATURES if c in flagged.columns]))
-        if "is_fraud" in flagged.columns:
+        if labelled:
             report("evaluation", metrics.evaluation_report(flagged, threshold, 0.01))
         top = (flagged.filter("selected_flag = 1").orderBy(F.desc("model_score"), "transaction_id", "received_at")
                .limit(5).select("transaction_id", "user_id", "amount", "merchant_category", "model_score",
@@ -126,11 +129,20 @@ def run_alerting(
     return read_alerts(scored.sparkSession, out_dir, schema)
 
 
+def export_alerts(payments: DataFrame, score_log: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The scoring job on a payments feed and its logged serving scores, ending in the alert CSV.
+
+    A feed without ``is_fraud`` is scored and exported all the same; no metric is reported for it.
+    """
+    feats = features.build_features(cleaning.clean_payments(payments, as_of=AS_OF))
+    scored = scores.scored_features(feats, score_log)
+    return run_alerting(scored, out_dir or new_output_dir(payments.sparkSession, "alerts"), labelled="is_fraud" in payments.columns)
+
+
 def export_alerts_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The scoring job on the logged serving scores, ending in the alert CSV."""
-    scored = scores.scored_features(build_features(spark, data_dir), read_table(spark, data_dir, "model_scores"))
-    return run_alerting(scored, out_dir or new_output_dir(spark, "alerts"))
+    """The alerting job over a data folder."""
+    return export_alerts(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "model_scores"), out_dir)
 
 
-__all__ = ["AS_OF", "export_alerts_csv", "profile_csv_feed", "profile_report", "profile_reports",
+__all__ = ["AS_OF", "export_alerts", "export_alerts_csv", "profile_csv_feed", "profile_report", "profile_reports",
            "run_alerting", "write_profile"]

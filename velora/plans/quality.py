@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from velora.config import DAY
 from velora.operators import features as feature_ops
 from velora.operators import quality
 from velora.plans.features import build_features, clean_payments
+from velora.session import new_output_dir
 from velora.sources.tables import read_table
 
 RANGE_FEATURES = ["amount", "typing_speed", "nav_speed", "geo_distance_km", "fraud_risk_score_weighted"]
@@ -57,3 +60,35 @@ def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule awards 0, 1 or 2 points, with the fraud rate per band."""
     return quality.rule_band_counts(build_features(spark, data_dir))
+
+
+def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with the velocities of the stored side table, one row per payment."""
+    path = new_output_dir(spark, "velocities")
+    collapse_user_time_duplicates(spark, data_dir).write.parquet(path)
+    return quality.attach_features(
+        clean_payments(spark, data_dir), spark.read.parquet(path), ["user_id", "event_time"], ["velocity_1h", "velocity_24h", "rows"])
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late payments arrive per channel, to choose the lateness bound of the streaming jobs."""
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+    return quality.arrival_delays(read_table(spark, data_dir, "payments"), shares)
+
+
+def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that several accounts used within 30 days, with the accounts and the fraud rate."""
+    return quality.shared_devices(read_table(spark, data_dir, "payments"), 30 * DAY)
+
+
+def merchant_category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant categories to merge: spellings that differ in case, white space or accents only."""
+    return quality.text_variants(read_table(spark, data_dir, "payments"), "merchant_category")
+
+
+def rule_score_calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per rule score and calendar month, to see whether the rule bands drift."""
+    month = F.date_format("event_time", "yyyy-MM").alias("month")
+    counted = build_features(spark, data_dir).groupBy(month, F.col("fraud_risk_score_weighted").alias("risk_score")).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    return counted.withColumn("fraud_rate", F.col("frauds") / F.col("rows"))

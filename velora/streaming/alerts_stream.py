@@ -17,6 +17,7 @@ stream does, so restarts neither repeat nor lose work.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,10 @@ from pyspark.sql import types as T
 from velora.config import ALERT_THRESHOLD, SERVING_MODEL
 from velora.operators import scores
 from velora.streaming.features_stream import DEFAULT_LATENESS, FeatureStream
-from velora.streaming.feeds import join, read_markers, write_marker
+from velora.streaming.feeds import exists, join, read_markers, read_text, write_marker
 
 _KIND = "_kind"
+_CALL = ["score_id", "transaction_id", "model_version", "model_score", "scored_at"]
 
 
 def combine(payments: DataFrame, score_log: DataFrame) -> DataFrame:
@@ -66,27 +68,35 @@ class AlertStream:
     def flush(self) -> None:
         """Emit the remaining feature rows and their alerts once both feeds have ended."""
         markers = read_markers(self.spark, self.progress)
-        if not markers or any(m.get("final") for m in markers.values()):
+        if not markers or exists(self.spark, self._rest(max(markers))):
             return
         last = markers[max(markers)]
         payments = self.spark.createDataFrame([], self.spark.read.parquet(last["payment_schema"]).schema)
         score_log = self.spark.read.parquet(last["latest"]).limit(0)
         self.process(payments, score_log, max(markers) + 1, final=True)
 
+    def _rest(self, batch_id: int) -> str:
+        """The marker of the alerts that include the rows left after a batch."""
+        return join(self.state_dir, "rest", f"{batch_id}.json")
+
     def process(self, payments: DataFrame, score_log: DataFrame, batch_id: int, final: bool) -> None:
         markers = read_markers(self.spark, self.progress)
         if batch_id in markers:
             return
         prev = markers[max(k for k in markers if k < batch_id)] if any(k < batch_id for k in markers) else None
 
-        self.features.process(payments, batch_id, final)
-        feature_markers = read_markers(self.spark, self.features.progress)
-        emitted_new = self.spark.read.parquet(feature_markers[batch_id]["emitted"])
+        if final:
+            self.features.flush()
+            emitted = self.features.rest()["emitted"]
+        else:
+            self.features.process(payments, batch_id, final)
+            emitted = read_markers(self.spark, self.features.progress)[batch_id]["emitted"]
+        emitted_new = self.spark.read.parquet(emitted)
         emitted_all = self.features.result()
 
         # Latest serving score per transaction, folding in this batch's calls.
-        calls = score_log.filter(F.col("model_version") == self.model_version)
-        folded = calls if prev is None else self.spark.read.parquet(prev["latest"]).unionByName(calls)
+        calls = score_log.filter(F.col("model_version") == self.model_version).select(*_CALL)
+        folded = calls if prev is None else self.spark.read.parquet(prev["latest"]).select(*_CALL).unionByName(calls)
         latest_path = self._fresh("latest", batch_id)
         scores.latest_model_scores(folded).write.parquet(latest_path)
         latest = self.spark.read.parquet(latest_path).select("transaction_id", "model_score")
@@ -104,12 +114,15 @@ class AlertStream:
 
         schema_path = self._fresh("payment-schema", batch_id)
         payments.limit(0).write.parquet(schema_path)
-        write_marker(self.spark, join(self.progress, f"{batch_id}.json"), {
-            "latest": latest_path, "alerts": alerts_path, "payment_schema": schema_path, "final": final})
+        marker = self._rest(batch_id - 1) if final else join(self.progress, f"{batch_id}.json")
+        write_marker(self.spark, marker, {"latest": latest_path, "alerts": alerts_path, "payment_schema": schema_path})
 
     def result(self) -> DataFrame:
+        """The alert table, with the rows that ``flush`` added if it ran since the latest batch."""
         markers = read_markers(self.spark, self.progress)
-        return self.spark.read.parquet(markers[max(markers)]["alerts"])
+        rest = self._rest(max(markers))
+        latest = json.loads(read_text(self.spark, rest)) if exists(self.spark, rest) else markers[max(markers)]
+        return self.spark.read.parquet(latest["alerts"])
 
 
 def run_alert_stream(payments: DataFrame, score_log: DataFrame, state_dir: str, as_of: str,

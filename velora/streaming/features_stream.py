@@ -15,7 +15,8 @@ Emitted rows are final and never change; rows that arrive later than the
 lateness bound are emitted on arrival with the history available then.
 A batch commits by writing a small marker after its data; a replayed
 batch finds the marker and does nothing, so restarts neither repeat nor
-lose rows. ``flush`` emits everything left once the input has ended.
+lose rows. ``flush`` adds everything left once the available input has
+ended; a later run on the same state folder continues with new input.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from velora.config import DAY
 from velora.operators import cleaning, features
-from velora.streaming.feeds import join, read_markers, write_marker
+from velora.streaming.feeds import exists, join, read_markers, read_text, write_marker
 
 _COUNTS_SCHEMA = "user_id bigint, _done bigint"
 _BATCH = "_batch"
@@ -62,23 +63,32 @@ class FeatureStream:
         self.process(batch, batch_id, final=False)
 
     def flush(self) -> None:
-        """Emit every remaining row; call once the input has ended."""
+        """Compute every remaining row from the history so far; call once the available input has ended.
+
+        These rows are kept apart from the batches. Later input continues from
+        the last batch, and its result takes their place.
+        """
         markers = read_markers(self.spark, self.progress)
-        if any(m.get("final") for m in markers.values()):
+        if not markers or exists(self.spark, self._rest(max(markers))):
             return
-        next_id = (max(markers) + 1) if markers else 0
-        if not markers:
-            return  # nothing has arrived
         schema = T.StructType.fromJson(json.loads(markers[max(markers)]["input_schema"]))
-        empty = self.spark.createDataFrame([], schema)
-        self.process(empty, next_id, final=True)
+        self.process(self.spark.createDataFrame([], schema), max(markers) + 1, final=True)
+
+    def _rest(self, batch_id: int) -> str:
+        """The marker of the rows that remained after a batch."""
+        return join(self.state_dir, "rest", f"{batch_id}.json")
+
+    def rest(self) -> dict | None:
+        """What ``flush`` computed after the latest batch, if it ran since."""
+        latest = max(read_markers(self.spark, self.progress), default=None)
+        if latest is None or not exists(self.spark, self._rest(latest)):
+            return None
+        return json.loads(read_text(self.spark, self._rest(latest)))
 
     def process(self, batch: DataFrame, batch_id: int, final: bool) -> None:
         markers = read_markers(self.spark, self.progress)
         if batch_id in markers:
             return  # committed before a restart
-        if any(m.get("final") for m in markers.values()):
-            raise RuntimeError("this stream was flushed as ended; start a new state folder for new input")
         earlier = [markers[k] for k in sorted(markers) if k < batch_id]
         prev = earlier[-1] if earlier else None
         prev_cutoff = dt.datetime.fromisoformat(prev["cutoff"]) if prev and prev["cutoff"] else None
@@ -102,11 +112,11 @@ class FeatureStream:
         emitted_path = self._fresh("emitted", batch_id)
         counts_path = self._fresh("counts", batch_id)
         self._emit(arrived, batch_id, prev, prev_cutoff, cutoff, stats["first"], emitted_path, counts_path)
-        write_marker(self.spark, join(self.progress, f"{batch_id}.json"), {
+        marker = self._rest(batch_id - 1) if final else join(self.progress, f"{batch_id}.json")
+        write_marker(self.spark, marker, {
             "arrived": arrived_path, "emitted": emitted_path, "counts": counts_path,
             "cutoff": cutoff.isoformat(sep=" ") if cutoff else None,
             "max_received": max_recv.isoformat(sep=" ") if max_recv else None,
-            "final": final,
             "input_schema": batch.schema.json(),
             "output_schema": self.output_schema.json(),
         })
@@ -157,7 +167,8 @@ class FeatureStream:
     def result(self) -> DataFrame:
         """Every emitted row so far."""
         markers = read_markers(self.spark, self.progress)
-        paths = [markers[k]["emitted"] for k in sorted(markers)]
+        rest = self.rest()
+        paths = [markers[k]["emitted"] for k in sorted(markers)] + ([rest["emitted"]] if rest else [])
         schema = T.StructType.fromJson(json.loads(markers[max(markers)]["output_schema"]))
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -168,9 +179,9 @@ def run_feature_stream(stream: DataFrame, state_dir: str, as_of: str,
                        finish: bool = True) -> DataFrame:
     """Consume the available input and return the emitted rows.
 
-    With ``finish`` the input is taken as ended and the remaining rows are
-    flushed; without it the run stops with its state saved, and a later
-    run on the same state folder resumes where it stopped.
+    With ``finish`` the rows whose history may still change are included, as
+    known so far. Either way a later run on the same state folder resumes
+    where this one stopped, and returns what one run over all input would.
     """
     handler = FeatureStream(stream.sparkSession, state_dir, as_of, lateness, transform)
     query = (
