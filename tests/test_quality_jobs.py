@@ -62,3 +62,16 @@ def test_unlabelled_feed_exports_alerts_without_metrics(spark, sf0001, capsys):
     assert "evaluation" not in said and "fraud_rate" not in said and "top alerts" in said
     assert got.count() == export_alerts(payments, log).count() > 0
     assert "evaluation" in capsys.readouterr().out
+
+
+def test_huge_amounts_do_not_stop_the_features(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from velora.operators import cleaning, features
+
+    clean = cleaning.clean_payments(spark.read.parquet(f"{sf0001}/payments.parquet"), as_of="2026-07-01 00:00:00")
+    first = clean.agg(F.min("transaction_id")).first()[0]
+    odd = clean.withColumn("amount", F.when(F.col("transaction_id") == first, F.lit(1e30)).otherwise(F.col("amount")))
+    got = features.amount_anomaly_features(odd)
+    assert got.where("avg_amount_30d is null").count() == 0
+    assert got.where(F.col("transaction_id") == first).first()["avg_amount_30d"] > 1e17

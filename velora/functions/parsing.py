@@ -70,3 +70,12 @@ def parse_timestamp(c: Column) -> Column:
 
 def is_timestamp_text(c: Column) -> Column:
     return F.coalesce(parse_timestamp(c).isNotNull(), F.lit(False))
+
+
+# Ten million such amounts still fit the sums' decimal type.
+LARGEST_AMOUNT = 1e20
+
+
+def summable_amount(amount: Column) -> Column:
+    """The amount, kept within ``LARGEST_AMOUNT`` on either side of zero, so that no cell can stop a sum."""
+    return F.greatest(F.least(amount, F.lit(LARGEST_AMOUNT)), F.lit(-LARGEST_AMOUNT))

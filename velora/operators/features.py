@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from velora.config import AMOUNT_RATIO_EPS, DAY, DEFAULT_BUCKET_MICROS, DERIVED_COLUMNS, HOUR, MODEL_FEATURES, NUMERIC_FEATURES
 from velora.functions import rules
+from velora.functions.parsing import summable_amount
 from velora.functions.timecols import day_of_week, epoch_micros, hour_of_day, weekend_flag
 from velora.operators.rolling import RollingSpec, rolling_features
 
@@ -80,7 +81,8 @@ def unique_devices_30d(df: DataFrame, device_col: str = "device_id", bucket_micr
 
 
 def _amount_sum() -> Column:
-    return F.col("amount").cast(AMOUNT_SUM_TYPE)
+    """The amount as an exact decimal; beyond the largest summable one it counts as that."""
+    return summable_amount(F.col("amount")).cast(AMOUNT_SUM_TYPE)
 
 
 def amount_ratio_columns(avg: Column, amount: Column | None = None) -> dict[str, Column]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velora.functions.parsing import summable_amount
 from velora.streaming.feeds import exists, join, list_names
 
 
@@ -22,7 +23,7 @@ def hourly_volume(stream: DataFrame) -> DataFrame:
         .agg(
             F.count("*").cast("long").alias("transactions"),
             F.count_if(F.col("is_fraud") == 1).cast("long").alias("frauds"),
-            F.sum(amount.cast("decimal(38,10)")).alias("amount_total"),
+            F.sum(summable_amount(amount).cast("decimal(38,10)")).alias("amount_total"),
         )
         .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "transactions", "frauds",
                 F.col("amount_total").cast("double").alias("amount_total"))
