@@ -157,7 +157,9 @@ def normalise_archives(records: DataFrame, folder: str) -> DataFrame:
             sink.write("".join(lines).encode())
         return pa.table({"archive": [f"{folder}/{out}"], "index": [f"{folder}/{out}.idx"], "records": pa.array([len(lines)], pa.int64())})
 
-    return stored(records.groupBy("archive").applyInArrow(rewrite, "archive string, index string, records long"), "archives")
+    # A task for each archive: its rows here are few, but stand for much work.
+    archives = max(1, records.select("archive").distinct().count())
+    return stored(records.repartition(archives, "archive").groupBy("archive").applyInArrow(rewrite, "archive string, index string, records long"), "archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-    return archives.select("archive", "index").mapInArrow(read, "page long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
+    return archives.select("archive", "index").repartition(max(1, archives.count())).mapInArrow(read, "page long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
 
 
 def archive_pages(pages: DataFrame, key: str = "page_id", url: str = "url", body: str = "html", folder: str | None = None) -> DataFrame:
