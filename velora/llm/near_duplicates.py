@@ -142,7 +142,8 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare_blocks(least: float):
     """Compares nodes of different groups within each run of rows that share ``band``, ``low`` and ``high``.
 
-    Gives only the pairs whose marks suggest a similarity of at least ``least``.
+    Gives only the pairs whose marks suggest a similarity of at least ``least``,
+    and each of them in the first band that its nodes share.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,13 +157,16 @@ def _compare_blocks(least: float):
             cuts = np.flatnonzero((band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
             cuts = [0, *cuts.tolist(), *([len(band)] if batch is None else [])]  # the last run may go on in the next batch
             marks = np.frombuffer(b"".join(left["marks"].slice(0, cuts[-1]).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            bands = left["bands"].slice(0, cuts[-1]).combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
             found = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 for i in range(a, b - 1):
                     other = np.flatnonzero((group[i + 1 : b] != group[i]) & ((own[i + 1 : b] != own[i]) | (low[i] == high[i]))) + i + 1
                     if len(other):
                         same = ((marks[other] == marks[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-                        found += [(min(node[i], node[j]), max(node[i], node[j]), s) for j, s in zip(other[same >= least], same[same >= least])]
+                        other, same = other[same >= least], same[same >= least]
+                        here = bands[i][(bands[other] == bands[i]).argmax(axis=1)] == band[i]
+                        found += [(min(node[i], node[j]), max(node[i], node[j]), s) for j, s in zip(other[here], same[here])]
             left = left.slice(cuts[-1])
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))], names=["a", "b", "similarity"])
@@ -224,9 +228,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     apart = (
         known.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component")
-        .join(nodes.select("node", "marks"), "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+        .join(nodes.select("node", "marks", "bands"), "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
     )
-    more = _links(apart.mapInArrow(_compare_blocks(least), _PAIRS).groupBy("a", "b").agg(F.max("similarity").alias("similarity")), nodes, rows, similarity, width)
+    more = _links(apart.mapInArrow(_compare_blocks(least), _PAIRS), nodes, rows, similarity, width)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
