@@ -20,6 +20,8 @@ BANDS, ROWS = 36, 7
 MARGIN = 0.06
 # Nodes of one band that are compared in one go.
 BLOCK_NODES = 512
+# Text that a task sketches in one go; its darts take about a hundred times as much memory.
+SKETCH_BYTES = 1 << 20
 
 
 def dart_signatures(elements: np.ndarray, bounds: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -93,7 +95,7 @@ def _elements(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np
     A text without words has one element, the hash of its bytes, so that equal
     ones are copies. Null counts as empty.
     """
-    for row, words in W.in_chunks(texts, W.ALPHANUMERIC):
+    for row, words in W.in_chunks(texts, W.ALPHANUMERIC, SKETCH_BYTES):
         elements, bounds = W.shingles(words, width)
         if (empty := np.flatnonzero(np.diff(bounds) == 0)).size:
             raw = [b"\1" + (t or "").encode() for t in texts.take(pa.array(row + empty)).to_pylist()]

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame
 
 from velora.session import new_output_dir
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new shared folder and reads it back.
 
     Later steps then start from files that every executor reaches, so a lost
-    executor costs no earlier step, and nothing is computed twice.
+    executor costs no earlier step, and nothing is computed twice. While it
+    writes, Python tasks get their rows in batches of ``BATCH_BYTES``: a batch
+    lies in memory outside the Java heap, once on each side.
     """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
+    spark = df.sparkSession
+    path, before = new_output_dir(spark, name), spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
