@@ -216,3 +216,30 @@ def test_notices_are_found_wherever_they_stand(spark):
     found = licenses.scan_licenses(table(spark, texts)).where("license = 'MIT'").collect()
     assert sorted(r["doc_id"] for r in found) == list(range(11, 38))
     assert all(split(r["passage"])[0] == "permission" and split(r["passage"])[-1] == "so" for r in found)
+
+
+def test_notices_name_the_right_licence_and_version(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    apache = "Licensed under the {} License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+    notices = {
+        gnu.format("program", "General Public License", "2"): "GPL-2.0",
+        gnu.format("program", "General Public License", "3"): "GPL-3.0",
+        gnu.format("program", "Affero General Public License", "3"): "AGPL-3.0",
+        gnu.format("library", "Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("library", "Lesser General Public License", "2"): "LGPL-2.0",
+        gnu.format("program", "General Public License", "1"): None,
+        apache.format("Apache"): "Apache-2.0",
+        apache.format("Invented"): None,
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-short",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        "Licensed under the MIT License.": "MIT-short",
+        "Released under the MIT License.": "MIT-short",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0-short",
+        "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0-short",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0-short",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0-short",
+    }
+    filler = corpus(30)[11:]
+    texts = [f"{filler[i]} {notice} {filler[-i]}" for i, notice in enumerate(notices, 1)]
+    found = licenses.scan_licenses(table(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, name in enumerate(notices.values()) if name]
