@@ -147,6 +147,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_near_the_threshold_are_compared_in_full(spark):
+    """Pairs of invented texts whose signatures mislead: 0.8 similar but estimated below 0.74, or less similar but estimated from 0.86 on."""
+    draw, texts, alike = np.random.default_rng(11), [], []
+    for common, similar in ((44, True), (43, False)):  # 40 of 50 and 39 of 49 runs of five words
+        pairs = []
+        for _ in range(4000):
+            shared, left, right = (" ".join(f"w{n}" for n in draw.integers(1 << 40, size=size)) for size in (common, 5, 5))
+            pairs += [f"{shared} {left}", f"{shared} {right}"]
+        signatures = np.concatenate([near_duplicates.dart_signatures(*W.shingles(words, 5)) for _, words in W.in_chunks(pa.array(pairs), W.ALPHANUMERIC, 1 << 19)])
+        equal = signatures[::2] == signatures[1::2]
+        meet = equal[:, : near_duplicates.BANDS * near_duplicates.ROWS].reshape(len(equal), near_duplicates.BANDS, -1).all(axis=2).any(axis=1)
+        misled = np.flatnonzero(meet & (equal.mean(axis=1) < 0.735 if similar else equal.mean(axis=1) > 0.865))
+        assert len(misled)
+        for i in misled:
+            texts += pairs[2 * i : 2 * i + 2]
+            alike.append(similar)
+    got = {r["doc_id"]: r["members"] for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [got[2 * i] == 2 for i in range(len(alike))] == alike
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -16,8 +16,8 @@ from velora.llm.tables import stored
 
 COORDINATES = 256
 BANDS, ROWS = 36, 7
-# About two and a half standard deviations of the estimate from COORDINATES at a similarity of 0.8.
-MARGIN = 0.06
+# Four standard deviations of the estimate from COORDINATES at a similarity of 0.8.
+MARGIN = 0.1
 # Nodes of one band that are compared in one go.
 BLOCK_NODES = 512
 # Text that a task sketches in one go; its darts take about a hundred times as much memory.
