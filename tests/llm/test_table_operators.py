@@ -68,6 +68,11 @@ def test_neighbours_match_brute_force(spark):
         assert all(abs(score[v] - s) < 1e-12 for v, s in got[query])
     assert set(got) == set(range(0, 740, 50)) and hits >= 0.9 * 5 * len(got)
     assert [v for v, _ in got[700]] == [701, 702, 703, 704, 705]
+    asked = vectors.where("vec_id = 50")
+    other = vectors.where("vec_id = 100").selectExpr("50L as vec_id", "embedding")
+    ranked = lambda queries: sorted((r["rank"], r["vec_id"]) for r in hamming_search.nearest(vectors, queries).collect())
+    assert ranked(asked.union(asked)) == ranked(asked) and len(ranked(asked)) == 5
+    assert ranked(asked.union(other)) == sorted(ranked(asked) + ranked(other))
     few = vectors.where("vec_id in (0, 1, 2)")
     assert hamming_search.nearest(few, few.where("vec_id = 0")).count() == 2
     assert hamming_search.nearest(vectors.limit(0), vectors).count() == 0

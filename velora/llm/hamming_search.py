@@ -106,7 +106,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``; equal scores
     are ranked by key. A row with the query's own key is no candidate. Vectors
     that are null or zero, hold null or non-finite components, or differ in
-    length from most take no part. Repeated rows count one by one.
+    length from most take no part. Repeated rows count one by one, but a query
+    that occurs again with the same key and vector is answered once; queries that
+    share only the key are ranked apart.
     """
     spark = vectors.sparkSession
     kind = vectors.schema[key].dataType.simpleString()
@@ -115,7 +117,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
         doubles = rows.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
         return doubles.where("vector is not null and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(vector, x -> x <> 0)")
 
-    base, asked = usable(vectors), usable(queries)
+    base, asked = usable(vectors), usable(queries).dropDuplicates().withColumn("which", F.xxhash64("vector"))
     empty = f"query_id {kind}, rank int, `{key}` {kind}, score double"
     lengths = base.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     if lengths is None:
@@ -128,13 +130,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     dealt = lambda rows, own, n, other, m: rows.withColumn(own, F.pmod(F.xxhash64("id", F.lit(own)), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))))
 
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        out = [[], [], []]
+        out = [[], [], [], []]
         if len(rows) and len(queries):
             ids, data = rows["id"].to_numpy(zero_copy_only=False), _matrix(rows["vector"], size)
             lengths_, codes = np.sqrt((data * data).sum(axis=1)), coder.value.encode(normalised(data))
             index = SubstringIndex(codes, coder.value.radius)
             wanted = _matrix(queries["vector"], size)
-            for query, one, code in zip(queries["id"].to_pylist(), wanted, coder.value.encode(normalised(wanted))):
+            for query, which, one, code in zip(queries["id"].to_pylist(), queries["which"].to_pylist(), wanted, coder.value.encode(normalised(wanted))):
                 for places in (index.within(code), np.arange(len(ids))):
                     places = places[ids[places] != query]
                     if len(places) >= k:
@@ -144,11 +146,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
                 out[0] += [query] * len(best)
                 out[1] += ids[places[best]].tolist()
                 out[2] += score[best].tolist()
-        return pa.table([pa.array(out[0], rows.schema.field("id").type), pa.array(out[1], rows.schema.field("id").type), pa.array(out[2], pa.float64())], names=["query_id", "id", "score"])
+                out[3] += [which] * len(best)
+        return pa.table([pa.array(out[0], rows.schema.field("id").type), pa.array(out[1], rows.schema.field("id").type), pa.array(out[2], pa.float64()), pa.array(out[3], pa.int64())], names=["query_id", "id", "score", "which"])
 
     pairs = dealt(base, "block", blocks, "part", groups).groupBy("block", "part").cogroup(dealt(asked, "part", groups, "block", blocks).groupBy("block", "part"))
-    found = pairs.applyInArrow(search, f"query_id {kind}, id {kind}, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = pairs.applyInArrow(search, f"query_id {kind}, id {kind}, score double, which long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "which").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
 
 
