@@ -263,3 +263,11 @@ def test_notices_name_the_right_licence_and_version(spark):
     texts = [f"{filler[i]} {notice} {filler[-i]}" for i, notice in enumerate(notices, 1)]
     found = licenses.scan_licenses(table(spark, texts)).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, name in enumerate(notices.values()) if name]
+
+
+def test_notices_in_a_row_are_told_apart(spark):
+    short, long = "Released under the MIT License.", licenses.TEMPLATES["MIT"]
+    texts = [f"{short} {short}", " ".join([short] * 9), f"{long}. {long}. {long}", f"{short} {long}"]
+    found = licenses.scan_licenses(table(spark, texts)).collect()
+    assert collections.Counter(r["doc_id"] for r in found) == {0: 2, 1: 9, 2: 3, 3: 2}
+    assert {r["passage"] for r in found} == {short[:-1], long}

@@ -71,10 +71,13 @@ class Templates:
 
     def __init__(self, texts: dict[str, str | tuple[str, ...]]):
         wordings = list(dict.fromkeys((name, one) for name, some in texts.items() for one in ([some] if isinstance(some, str) else some)))
-        self.names, self.shingles, self.classes = [name for name, _ in wordings], [], {}
+        self.names, self.shingles, self.order, self.classes = [name for name, _ in wordings], [], [], {}
         for _, words in W.in_chunks(pa.array([one for _, one in wordings], pa.string()), W.ALPHANUMERIC):
             ids, bounds = W.shingles(words, SHINGLE)
-            self.shingles += [np.unique(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                unique, first = np.unique(ids[a:b], return_index=True)
+                self.shingles.append(unique)
+                self.order.append(first)
         for i, ids in enumerate(self.shingles):
             if len(ids):
                 self.classes.setdefault(max(4, 1 << (len(ids) - 1).bit_length()), []).append(i)
@@ -122,11 +125,15 @@ class Templates:
                 meets.append(np.stack([m, maybe[which]], axis=1))
             for m, block in np.unique(np.concatenate(meets), axis=0):
                 template, end = self.shingles[members[m]], min(start[block] + 2 * n, bounds[row[block] + 1])
-                held = np.isin(ids[start[block] : end], template)
-                share = len(np.unique(ids[start[block] : end][held])) / len(template)
-                if share >= LEAST_CONTAINED and all(2 * np.isin(part, ids[start[block] : end]).sum() >= len(part) for part in self.telling[members[m]]):
-                    places = np.flatnonzero(held) + start[block]
-                    found.append((int(row[block]), int(members[m]), share, int(places[0]), int(places[-1])))
+                seen = ids[start[block] : end]
+                held = np.flatnonzero(np.isin(seen, template))
+                # Within a passage, shingles stand about as far apart as in the template; the next notice is shifted by a whole one.
+                shift = held - self.order[members[m]][np.searchsorted(template, seen[held])]
+                by = np.argsort(shift, kind="stable")
+                for part in np.split(held[by], np.flatnonzero(2 * np.diff(shift[by]) > len(template)) + 1):
+                    share = len(np.unique(seen[part])) / len(template)
+                    if share >= LEAST_CONTAINED and all(2 * np.isin(telling, seen[part]).sum() >= len(telling) for telling in self.telling[members[m]]):
+                        found.append((int(row[block]), int(members[m]), share, int(part.min() + start[block]), int(part.max() + start[block])))
         kept = []
         for hit in sorted(found, key=lambda h: (h[0], h[1], h[3], -h[2])):
             if kept and kept[-1][:2] == hit[:2] and hit[3] <= kept[-1][4]:  # two windows saw one passage
