@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import decontamination, hamming_search, licenses, near_duplicates, ngram_trie, packing, sharding, toxicity, url_rules, warc
+from velora.llm import (
+    centroids, decontamination, hamming_search, licenses, mixing, near_duplicates, ngram_trie, packing, sharding, toxicity, url_rules, warc, whitening,
+)
+from velora.llm.tables import stored
 
 SHARDS = 16
 TOXIC = 0.7
@@ -93,3 +96,37 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the licence notices in all documents."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mixes all documents to half as many words again, their sources weighted 3, 1, 2 in turn, none more than twice."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    names = sorted((r["source"] for r in documents.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    mix = mixing.mix_sources(documents, {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)})
+    return mixing.words_taken(mix).join(mixing.quota_table(spark, mix.quotas), "source_no").select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitens all embeddings along their eight main axes; a row per vector and axis.
+
+    A deviation beyond 64 bits is null here.
+    """
+    whitened, fitted = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    whitened = stored(whitened, "whitened")
+    error = whitening.identity_error(whitened, len(fitted.variances))
+    explained = F.array(*[F.lit(float(v / fitted.trace)) for v in fitted.variances]).cast("array<double>")
+    entries = whitened.select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return entries.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups all embeddings around sixteen centroids in three rounds."""
+    vectors, centres = centroids.cluster_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    inertia = {r["cluster"]: int(r["total"]) for r in vectors.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    digests = [(k, inertia.get(k, 0), sum(inertia.values()), ",".join(map(str, c))) for k, c in enumerate(centres.tolist())]
+    table = spark.createDataFrame(digests, "cluster int, cluster_inertia long, inertia long, components string")
+    # One row per centroid.
+    return vectors.join(F.broadcast(table), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.col("components").cast("binary"), 256).alias("centroid_sha256"))
