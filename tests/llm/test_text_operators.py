@@ -13,7 +13,7 @@ from velora.llm import components, decontamination, licenses, near_duplicates, n
 from velora.llm import words as W
 from velora.llm.elias_fano import Monotone
 
-ODD_TEXTS = [None, "", " ", "...", "É", "one", "One, two.", "a\x00b", "it's 'S <|endoftext|>", "naïve Σίσυφος 東京", "word " * 5000]
+ODD_TEXTS = [None, "", " ", "...", "É", "one", "One, two.", "a\x00b", "it's 'S <|endoftext|>", "a<|ENDOFTEXT|>.b <|startoftext|>", "<|EndOfText|> C", "naïve Σίσυφος 東京", "word " * 5000]
 
 
 def lower(text):
@@ -72,9 +72,9 @@ def test_packing_returns_every_token_once(spark):
         pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
     for i, text in enumerate(texts):
-        expected = tokens.encode(text, add_special_tokens=False).ids if text and "<|" not in text else None
+        expected = tokens.encode(text, add_special_tokens=False).ids if text else []
         got = [t for _, ids in sorted(pieces[i]) for t in ids]
-        assert got[-1] == 1 and (expected is None or got[:-1] == expected)
+        assert got == [*expected, 1]
     for parts in sequences.values():
         ends = np.cumsum([n for _, n in sorted(parts)])
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 64
@@ -84,7 +84,7 @@ def test_packing_returns_every_token_once(spark):
 
 def test_contamination_matches_a_search_of_all_windows(spark):
     texts, draw = corpus(), random.Random(3)
-    items = [None, "", "one two", *[" ".join(split(t)[5:30]) for t in draw.sample(texts[11:], 8)]]
+    items = [None, "", "one two", *[" ".join(split(t)[5:30]) for t in draw.sample(texts[len(ODD_TEXTS):], 8)]]
     texts += [f"{texts[20]} {items[5]} {items[6]}", items[4], items[4]]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     got = {r["doc_id"]: r for r in decontamination.contamination(table(spark, texts), bench).collect()}
@@ -121,7 +121,7 @@ def test_signatures_estimate_weighted_similarity():
 
 def test_near_duplicates_match_all_pairs(spark):
     draw, texts = random.Random(5), corpus(40)
-    long = [t for t in texts[11:] if len(t.split()) > 40]
+    long = [t for t in texts[len(ODD_TEXTS):] if len(t.split()) > 40]
     for text in long[:12]:
         for changes in (0, 1, 3, 8):
             words = text.split()
@@ -167,6 +167,29 @@ def test_texts_near_the_threshold_are_compared_in_full(spark):
     assert [got[2 * i] == 2 for i in range(len(alike))] == alike
 
 
+@pytest.mark.parametrize("changes", [2, 3, 5])
+def test_large_families_are_compared_in_many_blocks(spark, monkeypatch, changes):
+    """Copies of one invented text with some words changed, most of them near 0.8 similar to each other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 150)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", 60_000)
+    draw = np.random.default_rng(changes)
+    texts = np.tile([f"w{i}" for i in range(120)], (900, 1)).astype(object)
+    for row in texts:
+        row[draw.choice(120, draw.integers(changes, changes + 2), replace=False)] = f"n{draw.integers(3)}"
+    runs = [{tuple(row[i : i + 5]) for i in range(116)} for row in texts]
+    place = {run: i for i, run in enumerate(set().union(*runs))}
+    holds = np.zeros((len(runs), len(place)), np.float32)
+    for row, mine in zip(holds, runs):
+        row[[place[run] for run in mine]] = 1
+    both = holds @ holds.T
+    alike = both / (holds.sum(axis=1)[:, None] + holds.sum(axis=1) - both) >= 0.8
+    group = np.arange(len(runs))
+    while (least := np.where(alike, group, len(runs)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    got = near_duplicates.near_duplicates(table(spark, [" ".join(row) for row in texts])).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(group.tolist()))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -202,7 +225,7 @@ def test_language_model_counts_and_learns(spark):
 
 def test_toxicity_finds_insults_in_held_out_texts(spark):
     """The labelled texts are made up: invented words, some with a mild insult."""
-    draw, texts = random.Random(6), corpus(2400, seed=6)[11:]
+    draw, texts = random.Random(6), corpus(2400, seed=6)[len(ODD_TEXTS):]
     toxic = [i % 4 == 0 for i in range(len(texts))]
     texts = [t + " " + draw.choice(["Nitwit", "dimwit!", "numskull"]) if y else t for t, y in zip(texts, toxic)]
     documents = table(spark, texts)
@@ -229,12 +252,12 @@ def test_machine_learns_what_only_a_pair_of_words_tells():
 
 def test_notices_are_found_wherever_they_stand(spark):
     notice = licenses.TEMPLATES["MIT"]
-    draw, filler = random.Random(9), corpus(30)[11:]
+    draw, filler = random.Random(9), corpus(30)[len(ODD_TEXTS):]
     texts = [*ODD_TEXTS, notice.upper(), notice.replace("publish", "print")]
     texts += [" ".join([*draw.choices(filler, k=draw.randrange(6)), notice, *draw.choices(filler, k=draw.randrange(6))]) for _ in range(25)]
     texts += [" ".join(notice.split()[:20]), *filler]
     found = licenses.scan_licenses(table(spark, texts)).where("license = 'MIT'").collect()
-    assert sorted(r["doc_id"] for r in found) == list(range(11, 38))
+    assert sorted(r["doc_id"] for r in found) == list(range(len(ODD_TEXTS), len(ODD_TEXTS) + 27))
     assert all(split(r["passage"])[0] == "permission" and split(r["passage"])[-1] == "so" for r in found)
 
 
@@ -259,7 +282,7 @@ def test_notices_name_the_right_licence_and_version(spark):
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0-short",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0-short",
     }
-    filler = corpus(30)[11:]
+    filler = corpus(30)[len(ODD_TEXTS):]
     texts = [f"{filler[i]} {notice} {filler[-i]}" for i, notice in enumerate(notices, 1)]
     found = licenses.scan_licenses(table(spark, texts)).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, name in enumerate(notices.values()) if name]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,16 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velora.functions.runs import whole_groups
 from velora.llm import words as W
 from velora.llm.components import connected_components
-from velora.llm.tables import stored
+from velora.llm.tables import digest, stored
 
 COORDINATES = 256
 BANDS, ROWS = 36, 7
 # Four standard deviations of the estimate from COORDINATES at a similarity of 0.8.
 MARGIN = 0.1
-# Nodes of one band that are compared in one go.
-BLOCK_NODES = 512
+# Nodes of one band, and elements of one family, that are compared in one go.
+BLOCK_NODES = 1024
+BLOCK_ELEMENTS = 1 << 18
+# A short text counts as this many elements more, which bounds a block's nodes too.
+LEAST_ELEMENTS = 256
 # Text that a task sketches in one go; its darts take about a hundred times as much memory.
 SKETCH_BYTES = 1 << 20
 
@@ -109,26 +112,31 @@ _BYTES = W.letters([], fold_case=False)
 
 
 def sketch_documents(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """A row per document: ``key``, ``text_id``, ``node`` (a hash of the signature), ``marks`` (a byte per coordinate) and ``bands``."""
-    rows = documents.select(documents[key].alias("key"), F.xxhash64(documents[text]).alias("text_id"), documents[text].alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
+    """A row per document: ``key``, ``text_id``, ``sign`` (128 bits of the signature), ``marks`` (a byte per coordinate) and ``bands``."""
+    rows = documents.select(documents[key].alias("key"), digest(documents[text]).alias("text_id"), documents[text].alias("text"))
+    kind, pair = (rows.schema[c].dataType.simpleString() for c in ("key", "text_id"))
     powers = np.cumprod(np.full(COORDINATES, 0xD1342543DE82EF95, np.uint64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, elements, bounds in _elements(batch.column(2), width):
                 signature = dart_signatures(elements, bounds)
-                nodes = W.mix((signature * powers).sum(axis=1, dtype=np.uint64)).view(np.int64)
+                signs = [pa.array(W.mix((s * powers).sum(axis=1, dtype=np.uint64)).view(np.int64)) for s in (signature, W.mix(signature))]
                 band = signature[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
                 bands = W.mix((band * powers[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 marks = (signature >> np.uint64(56)).astype(np.uint8)  # the low bits chose the coordinate
-                n = len(nodes)
+                n = len(signature)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(nodes), pa.array([m.tobytes() for m in marks], pa.binary()),
+                    batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.StructArray.from_arrays(signs, ["first", "second"]), pa.array([m.tobytes() for m in marks], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
-                ], names=["key", "text_id", "node", "marks", "bands"])
+                ], names=["key", "text_id", "sign", "marks", "bands"])
 
-    return rows.mapInArrow(sketch, f"key {kind}, text_id long, node long, marks binary, bands array<long>")
+    return rows.mapInArrow(sketch, f"key {kind}, text_id {pair}, sign {pair}, marks binary, bands array<long>")
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The similarity that marks suggest; unequal darts share a mark in one case of 256."""
+    return ((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
 
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,44 +144,7 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("left", "right"))
-            # Unequal darts share a mark in one case of 256.
-            same = ((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-            yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(same)], names=["a", "b", "similarity"])
-
-
-def _compare_blocks(least: float):
-    """Compares nodes of different groups within each run of rows that share ``band``, ``low`` and ``high``.
-
-    Gives only the pairs whose marks suggest a similarity of at least ``least``,
-    and each of them in the first band that its nodes share.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = None
-        for batch in itertools.chain(batches, [None]):
-            if batch is not None:
-                left = pa.Table.from_batches([batch] if left is None else [*left.to_batches(), batch])
-            if left is None or not len(left):
-                continue
-            band, low, high, own, node, group = (left[c].to_numpy() for c in ("band", "low", "high", "own", "node", "component"))
-            cuts = np.flatnonzero((band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
-            cuts = [0, *cuts.tolist(), *([len(band)] if batch is None else [])]  # the last run may go on in the next batch
-            marks = np.frombuffer(b"".join(left["marks"].slice(0, cuts[-1]).to_pylist()), np.uint8).reshape(-1, COORDINATES)
-            bands = left["bands"].slice(0, cuts[-1]).combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-            found = []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                for i in range(a, b - 1):
-                    other = np.flatnonzero((group[i + 1 : b] != group[i]) & ((own[i + 1 : b] != own[i]) | (low[i] == high[i]))) + i + 1
-                    if len(other):
-                        same = ((marks[other] == marks[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-                        other, same = other[same >= least], same[same >= least]
-                        here = bands[i][(bands[other] == bands[i]).argmax(axis=1)] == band[i]
-                        found += [(min(node[i], node[j]), max(node[i], node[j]), s) for j, s in zip(other[here], same[here])]
-            left = left.slice(cuts[-1])
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))], names=["a", "b", "similarity"])
-
-    return compare
+            yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(_alike(left, right))], names=["a", "b", "similarity"])
 
 
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +158,87 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(same, pa.float64())], names=["a", "b", "similarity"])
 
 
+def _in_cells(rows: DataFrame, unit: str, budget: int) -> DataFrame:
+    """Deals the rows of each ``unit`` into cells, so that any two of different ``group`` share one.
+
+    Rows are dealt into blocks of about ``budget`` in total ``weight``, and a cell holds two
+    blocks, ``low`` and ``high``; ``own`` is the row's. Rows of a unit's heaviest group need not meet
+    each other, so they are copied only to cells with blocks of the rest.
+    """
+    weights = rows.groupBy(unit, "group").agg(F.sum("weight").alias("weight"))
+    parts = weights.groupBy(unit).agg(F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("all"), F.count("*").alias("groups")).where("groups > 1")
+    blocks = parts.select(unit, F.col("main.group").alias("main"), F.ceil(F.col("main.weight") / budget).alias("mains"), F.ceil((F.col("all") - F.col("main.weight")) / budget).alias("others"))
+    dealt = rows.join(blocks, unit).withColumn("own", F.expr("if(group = main, pmod(xxhash64(node), mains), mains + pmod(xxhash64(node), others))"))
+    met = dealt.withColumn("met", F.explode(F.expr("sequence(if(group = main, mains, 0L), mains + others - 1)")))
+    return met.select(unit, F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "own", "node", "group")
+
+
+def _joined_in_cells(cells: DataFrame, unit: str, matches_of) -> DataFrame:
+    """Finds the groups that have a match, cell by cell, and gives as few pairs (``a``, ``b``) as join them.
+
+    ``matches_of(table)`` gets a cell's rows and returns a function that says which rows of a range match a given one.
+    """
+    names = [unit, "low", "high"]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, names):
+            found = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                cell = table.slice(a, b - a)
+                group, own = cell["group"].to_numpy(), cell["own"].to_numpy()
+                together, matches = group.copy(), None
+                alone = cell["low"][0] == cell["high"][0]
+                # Rows are sorted by block: those of the higher one look for matches in the lower one.
+                middle = 0 if alone else int(np.searchsorted(own, own[-1]))
+                for i in range(max(middle, 1), len(cell)):
+                    stop = i if alone else middle
+                    if (together[:stop] == together[i]).all():
+                        continue
+                    matches = matches or matches_of(cell)
+                    here = matches(i, stop)
+                    for j in here[np.unique(together[here], return_index=True)[1]]:
+                        if together[j] != together[i]:
+                            found.append((group[i], group[j]))
+                            together[together == together[j]] = together[i]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    ordered = cells.repartition(*names).sortWithinPartitions(*names, "own")
+    return ordered.mapInArrow(join, "a long, b long")
+
+
+def _by_marks(least: float):
+    """Rows whose marks suggest a similarity of at least ``least``."""
+
+    def matches_of(cell: pa.Table):
+        marks = np.frombuffer(b"".join(cell["marks"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        return lambda i, stop: np.flatnonzero(_alike(marks[:stop], marks[i]) >= least)
+
+    return matches_of
+
+
+def _by_elements(similarity: float):
+    """Rows whose weighted Jaccard similarity, from all their elements, is at least ``similarity``."""
+
+    def matches_of(cell: pa.Table):
+        whole = [np.frombuffer(e.as_buffer(), np.uint64) for e in cell["elements"]]
+        sizes = np.fromiter(map(len, whole), np.int64, len(whole))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        different, place = np.unique(np.concatenate(whole), return_inverse=True)
+        asked = np.zeros(len(different), np.int32)
+
+        def matches(i: int, stop: int) -> np.ndarray:
+            mine = place[ends[i] : ends[i + 1]]
+            asked[mine] = 1
+            shared = np.add.reduceat(asked[place[: ends[stop]]], ends[:stop])
+            asked[mine] = 0
+            return np.flatnonzero(shared / (sizes[:stop] + sizes[i] - shared) >= similarity)
+
+        return matches
+
+    return matches_of
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, width: int = 5) -> DataFrame:
     """Groups documents whose runs of ``width`` words are similar, directly or through others.
 
@@ -197,19 +249,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     Documents with equal signatures are one node from the start, so thousands of
     copies weigh as much as one. Nodes that share a band of their signatures are
     candidates. Each is compared with one node of the band, the one that meets
-    most others. Then nodes of one band that are still in different groups are
-    compared in blocks, which list only the pairs that may be similar.
+    most others, and similar ones are grouped. Nodes that may be similar by their
+    signatures, directly or through others, are a family. Within a family, nodes of
+    different groups are then compared in full, in blocks of bounded size. A block
+    hands on fewer links than it has nodes, however many of its nodes are alike.
 
     Null and empty texts are copies of each other. Texts with fewer words than
     ``width`` are compared as a whole. Rows with equal or null keys take part like
     others; a group whose keys are all null has a null ``class_id``.
     """
     sketches = stored(sketch_documents(documents, key, text, width), "sketches")
-    rows = documents.select(F.xxhash64(documents[text]).alias("text_id"), documents[text].alias("text"))
-    nodes = stored(
-        sketches.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.min(F.struct("text_id", "marks", "bands")).alias("one"))
-        .select("node", "first", "copies", "one.*"), "nodes",
-    )
+    rows = documents.select(digest(documents[text]).alias("text_id"), documents[text].alias("text"))
+    signs = sketches.groupBy("sign").agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.min(F.struct("text_id", "marks", "bands")).alias("one"))
+    nodes = stored(signs.select(F.monotonically_increasing_id().alias("node"), "sign", "first", "copies", "one.*"), "nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(banded.join(sizes, "band"), "shared-bands")
@@ -219,44 +271,38 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     pairs = shared.join(heads, "band").where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     sides = pairs.join(nodes.select(F.col("node").alias("a"), F.col("marks").alias("left")), "a").join(nodes.select(F.col("node").alias("b"), F.col("marks").alias("right")), "b")
     least = similarity - MARGIN
-    links = _links(sides.select("a", "b", "left", "right").mapInArrow(_estimate, _PAIRS).where(F.col("similarity") >= least), nodes, rows, similarity, width)
+    judged = stored(sides.select("a", "b", "left", "right").mapInArrow(_estimate, _PAIRS).where(F.col("similarity") >= least), "candidates")
+    links = _links(judged, nodes, rows, similarity, width)
     groups = connected_components(links)
 
-    # Nodes that met in a band but whose groups differ so far. Bands of many nodes
-    # are cut into blocks, and every two blocks are compared where they meet.
-    known = shared.join(groups, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("component"))
-    mixed = known.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("band")
-    blocks = F.ceil(F.col("n") / BLOCK_NODES)
-    apart = (
-        known.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component")
-        .join(nodes.select("node", "marks", "bands"), "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    )
-    more = _links(apart.mapInArrow(_compare_blocks(least), _PAIRS), nodes, rows, similarity, width)
+    # Bands whose nodes are in different families so far may join them.
+    families = connected_components(judged)
+    known = shared.join(families, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"), F.lit(1).alias("weight"))
+    cells = _in_cells(known, "band", BLOCK_NODES).join(nodes.select("node", "marks"), "node")
+    more = stored(_joined_in_cells(cells, "band", _by_marks(least)), "more-candidates")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        families = connected_components(judged.select("a", "b").unionByName(more))
+
+    placed = families.withColumnRenamed("component", "family").join(groups, "node", "left").select("node", "family", F.coalesce("component", "node").alias("group"))
+    apart = placed.join(placed.groupBy("family").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("family"), "family")
+    whole = stored(apart.join(_whole(apart, nodes, rows, width), "node"), "families")
+    weighed = whole.select("family", "node", "group", (F.octet_length("elements") / 8 + LEAST_ELEMENTS).cast("long").alias("weight"))
+    cells = _in_cells(weighed, "family", BLOCK_ELEMENTS).join(whole.select("node", "elements"), "node")
+    found = stored(_joined_in_cells(cells, "family", _by_elements(similarity)), "more-links")
+    if not found.isEmpty():
+        groups = connected_components(links.unionByName(found))
 
-    placed = nodes.join(groups, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("component"))
-    classes = placed.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("members"))
-    named = placed.join(classes, "component").select("node", "class_id", "members")
-    return sketches.select(F.col("key").alias(key), "node").join(named, "node").select(key, "class_id", "members")
+    named = nodes.join(groups, "node", "left").select("sign", "first", "copies", F.coalesce("component", "node").alias("component"))
+    classes = named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("members"))
+    return sketches.select(F.col("key").alias(key), "sign").join(named.join(classes, "component").select("sign", "class_id", "members"), "sign").select(key, "class_id", "members")
 
 
 _PAIRS = "a long, b long, similarity double"
 
 
-def _links(estimated: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float, width: int) -> DataFrame:
-    """Of pairs with an estimated similarity, those that are similar.
-
-    The estimate settles the clear cases. For pairs within ``MARGIN`` of the threshold
-    the texts are read again and compared in full.
-    """
-    judged = stored(estimated, "candidates")
-    close = judged.where(F.col("similarity") < similarity + MARGIN).select("a", "b")
-    sure = judged.where(F.col("similarity") >= similarity + MARGIN).select("a", "b")
-    if close.isEmpty():
-        return sure
-    asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "text_id"), "node").select("node", "text_id")
+def _whole(asked: DataFrame, nodes: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``elements``, all units of its text, for the nodes in ``asked``."""
+    wanted = asked.select("node").distinct().join(nodes.select("node", "text_id"), "node")
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -268,8 +314,21 @@ def _links(estimated: DataFrame, nodes: DataFrame, rows: DataFrame, similarity:
                 whole = [units[bounds[i] : bounds[i + 1]].tobytes() for i in new]
                 yield pa.RecordBatch.from_arrays([pa.array([nodes[row + i] for i in new], pa.int64()), pa.array(whole, pa.binary())], names=["node", "elements"])
 
-    read = rows.join(asked, "text_id").select("node", "text").mapInArrow(elements, "node long, elements binary")
-    full = stored(read.groupBy("node").agg(F.min("elements").alias("elements")), "elements")
+    read = rows.join(wanted, "text_id").select("node", "text").mapInArrow(elements, "node long, elements binary")
+    return read.groupBy("node").agg(F.min("elements").alias("elements"))
+
+
+def _links(judged: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float, width: int) -> DataFrame:
+    """Of pairs with an estimated similarity, those that are similar.
+
+    The estimate settles the clear cases. For pairs within ``MARGIN`` of the threshold
+    the texts are read again and compared in full.
+    """
+    close = judged.where(F.col("similarity") < similarity + MARGIN).select("a", "b")
+    sure = judged.where(F.col("similarity") >= similarity + MARGIN).select("a", "b")
+    if close.isEmpty():
+        return sure
+    full = stored(_whole(close.select(F.col("a").alias("node")).unionByName(close.select(F.col("b").alias("node"))), nodes, rows, width), "elements")
     both = close.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b").select("a", "b", "left", "right")
     checked = both.mapInArrow(_exact, _PAIRS).where(F.col("similarity") >= similarity)
     return stored(sure.unionByName(checked.select("a", "b")), "links")

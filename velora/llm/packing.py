@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,17 +21,21 @@ class WordTokens:
     """Token ids of texts, for a vocabulary that drops white space and joins no words across it, nor a letter and a stop.
 
     A worker tokenises each distinct word once and remembers up to
-    ``REMEMBERED_WORDS`` of them; beyond that it starts afresh.
+    ``REMEMBERED_WORDS`` of them; beyond that it starts afresh. Special tokens are
+    found before letters are lowered, so a text that holds one, in whatever case, is
+    tokenised as it stands.
     """
 
     def __init__(self, vocabulary: str, fold_case: bool):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.fold_case = fold_case
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
         self.letters = (W.VISIBLE if fold_case else W.VISIBLE_CASED)._replace(stops=W.STOPS)
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.at, self.size = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.words, self.at, self.size, self.holds_special = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
         self.pool, self.used = np.empty(1 << 16, np.uint32), 0
 
     def learn(self, ids: np.ndarray, texts: list[str]) -> None:
@@ -50,11 +55,12 @@ class WordTokens:
         self.words = np.insert(self.words, into, ids)
         self.at = np.insert(self.at, into, self.used + np.cumsum(size) - size)
         self.size = np.insert(self.size, into, size)
+        self.holds_special = np.insert(self.holds_special, into, [not p and bool(self.special.search(t)) for t, p in zip(texts, plain)])
         self.used += len(flat)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text in turn; none for a null or empty text."""
-        for _, words in W.in_chunks(texts, self.letters):
+        for row, words in W.in_chunks(texts, self.letters):
             if len(self.words) > REMEMBERED_WORDS:
                 self.forget()
             unique, first, which = np.unique(words.ids, return_index=True, return_inverse=True)
@@ -69,8 +75,12 @@ class WordTokens:
             until = np.concatenate([[0], np.cumsum(size)])
             ids = self.pool[np.repeat(at - until[:-1], size) + np.arange(until[-1])]
             cuts = until[words.bounds]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                yield ids[a:b]
+            as_they_stand = set(words.rows()[self.holds_special[place][which]].tolist()) if self.holds_special.any() else ()
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                if i in as_they_stand:
+                    yield np.array(self.tokenizer.encode(texts[row + i].as_py(), add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield ids[a:b]
 
 
 class Packer:

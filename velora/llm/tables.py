@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velora.session import new_output_dir
 
@@ -26,3 +27,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on the session hands its Python tasks rows in batches of ``BATCH_BYTES``.
+
+    For jobs that return whole texts from Python and leave the writing to their caller.
+    """
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def digest(*values: Column | str) -> Column:
+    """128 bits that stand for the values; unequal ones among 10^12 rows still differ."""
+    return F.struct(F.xxhash64(*values).alias("first"), F.xxhash64(F.lit(1), *values).alias("second"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as keep it apart from the columns of ``df``."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
