@@ -2,7 +2,8 @@
 
 ``run(spark, data_dir)`` reads ``documents``, ``labels`` and ``benchmark`` from a
 data folder. Each stage's result is written to the shared folder before the next
-one starts, so a lost executor costs one stage at most.
+one starts, so a lost executor costs one stage at most. Other columns of the
+documents pass through unchanged, whatever their names; an empty table gives one.
 """
 
 from __future__ import annotations
@@ -14,36 +15,48 @@ from pyspark.sql import functions as F
 
 from velora.llm import decontamination, near_duplicates, packing, toxicity
 from velora.llm.queries import TOXIC
-from velora.llm.tables import stored
+from velora.llm.tables import digest, free_name, small_batches, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents that score below the threshold; the model learns from their labels."""
+    """Keeps documents that score below the threshold; the model learns from their labels.
+
+    A null or empty text scores as the model's bias alone, and equal rows alike.
+    """
+    small_batches(spark)
     machine = toxicity.train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, machine, score="_toxicity", below=TOXIC).select(*docs.columns)
+    return toxicity.score_toxicity(docs, machine, score=free_name(docs, "toxicity"), below=TOXIC).select(*docs.columns)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Names a row by its id and text, so that only repeated rows share a name."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Names a row by its id and text, so that only repeated rows share a name; gives the name's column too."""
+    row = free_name(docs, "row")
+    return docs.withColumn(row, digest("doc_id", "text")), row
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, and one of repeated rows."""
-    rows = _keyed(docs)
-    kept = near_duplicates.near_duplicates(rows, key="_row").where(F.col("_row") == F.col("class_id")).select("_row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    """Keeps one document of each group of near-duplicates, and one of repeated rows.
+
+    Null and empty texts are one group.
+    """
+    rows, row = _keyed(docs)
+    kept = near_duplicates.near_duplicates(rows, key=row).where(F.col(row) == F.col("class_id")).select(row)
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents of which less than a twentieth is benchmark text."""
-    rows = _keyed(docs)
-    judged = decontamination.contamination(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="_row")
-    return rows.join(judged.where("contaminated").select("_row"), "_row", "left_anti").select(*docs.columns)
+    """Keeps documents of which less than a twentieth is benchmark text; those without words are kept."""
+    rows, row = _keyed(docs)
+    judged = decontamination.contamination(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key=row)
+    return rows.join(judged.where("contaminated").select(row), row, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the remaining documents into sequences of 2048 tokens; a row per piece, with its token ids."""
+    """Packs the remaining documents into sequences of 2048 tokens; a row per piece, with its token ids.
+
+    A document without text is its end token alone.
+    """
+    small_batches(spark)
     return packing.pack_documents(docs)
 
 
