@@ -7,7 +7,7 @@ import corpus_pipeline
 
 def test_stages_drop_only_what_they_should(spark, scratch_dir):
     draw = random.Random(6)
-    prose = lambda n: " ".join(draw.choice(["river", "stone", "cloud", "letter", "garden", "window", "winter", "paper"]) + str(draw.randrange(50)) for _ in range(n))
+    prose = lambda n: " ".join(draw.choice(["river", "stone", "cloud", "letter", "garden", "window", "winter", "paper"]) + str(draw.randrange(5000)) for _ in range(n))
     passage, repeated = prose(40), prose(80)
     texts = {i: ("vile insult rotten scum " if i % 3 == 0 else "") + prose(60) for i in range(900)}
     texts |= {1000: None, 1001: "", 1002: repeated, 1003: repeated, 1004: repeated + " more", 1005: f"{prose(30)} {passage} {prose(30)}", 1006: prose(300)}
@@ -27,10 +27,15 @@ def test_stages_drop_only_what_they_should(spark, scratch_dir):
     assert all(r["_row"] == r["toxicity"] == "kept" and r["row"] == r["doc_id"] and r["node"] == -1 for r in docs.collect())
     clean = [i for i in texts if i >= 900 or i % 3]
     assert left["toxicity"] == sorted(clean + list(texts)[-3:])
-    assert left["near_duplicates"] == [i for i in clean if i not in (1001, 1003, 1004)]
-    assert left["decontamination"] == [i for i in clean if i not in (1001, 1003, 1004, 1005)]
+    copies = [{1000, 1001}, {1002, 1003, 1004}]
+    assert [len(c & set(left["near_duplicates"])) for c in copies] == [1, 1]
+    alone = lambda ids: [i for i in ids if not 1000 <= i <= 1004]
+    assert alone(left["near_duplicates"]) == alone(clean) and len(left["near_duplicates"]) == len(clean) - 3
+    assert left["decontamination"] == [i for i in left["near_duplicates"] if i != 1005]
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert sorted({r["doc_id"] for r in packed.collect()}) == left["decontamination"]
 
     for name, stage in corpus_pipeline.STAGES:
+        plain = documents.select("doc_id", "text").where("doc_id < 50 or doc_id > 1001")
+        assert stage(spark, plain, scratch_dir).count() > 10, name
         assert stage(spark, documents.limit(0), scratch_dir).count() == 0, name

@@ -204,7 +204,7 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
     """
     found = find_phrases(build_index(documents, key, text), items, item_key, item_text, width)
     by_document = found.groupBy("segment", "row").agg(
-        F.first("key").alias(key), F.first("n_words").alias("n_words"),
+        F.first("key").alias("key"), F.first("n_words").alias("n_words"),
         F.flatten(F.collect_list("spans")).alias("spans"), F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"),
     )
     # Stretches of different items can overlap: count each word once.
@@ -214,4 +214,4 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
     )
     hit = F.aggregate(ordered, F.struct(F.lit(0).alias("hit"), F.lit(0).alias("until")), step, lambda x: x["hit"].cast("long"))
     counted = by_document.withColumn("n_hit", hit)
-    return counted.select(key, "n_words", "n_hit", "items", ((F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words"))).alias("contaminated"))
+    return counted.select(F.col("key").alias(key), "n_words", "n_hit", "items", ((F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words"))).alias("contaminated"))
