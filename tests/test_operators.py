@@ -91,6 +91,15 @@ def test_hot_user_split_across_buckets_matches_one_bucket(spark):
     assert [tuple(r) for r in small] == [tuple(r) for r in big]
 
 
+def test_averages_hold_for_amounts_of_any_size(spark):
+    amounts = [0.1, 1e30, 0.2, -1e30, 0.3, float("inf"), 5e11]
+    rows = [(f"r{i}", T0 + dt.timedelta(days=i), 1, "d", a) for i, a in enumerate(amounts)] + [("late", T0 + dt.timedelta(days=36), 1, "d", 0.7)]
+    got = [r["avg_amount_30d"] for r in features.build_features(payments(spark, rows)).orderBy("event_time").collect()]
+    assert got[0] == 0.1 and got[1] == pytest.approx(5e29) and got[2] == pytest.approx(1e30 / 3)
+    assert got[3] == pytest.approx(0.075, rel=1e-12) and got[4] == pytest.approx(0.12, rel=1e-12)
+    assert got[5] > 1e307 and got[7] == 0.7
+
+
 RULE_CASES = [
     ("typing_speed", [2, 4], [1, 1.99, 4.01, 6], [0, 0.99, 6.01]),
     ("nav_speed", [0.3, 0.6], [0.1, 0.29, 0.61, 1], [0, 0.09, 1.01]),

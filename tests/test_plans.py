@@ -14,6 +14,15 @@ def test_feature_stage_stays_in_the_jvm_and_never_gathers_all_rows(spark, sf001)
     assert "Window" in plan
 
 
+def test_history_shuffles_its_events_once(spark, sf001):
+    df = features.build_features(spark, sf001)
+    df.collect()
+    plan = plan_text(df).split("== Initial Plan ==")[0].splitlines()
+    shuffles = [line for line in plan if "Exchange hashpartitioning" in line and "_ev_b" in line and "ReusedExchange" not in line]
+    assert len([line for line in shuffles if "REPARTITION_BY_COL" in line]) == 1
+    assert sum("FileScan" in line for line in plan) == 3
+
+
 def test_curves_do_not_rank_in_one_task(spark, sf001):
     plan = plan_text(alerts.roc_auc(spark, sf001))
     assert "EvalPython" not in plan

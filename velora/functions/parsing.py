@@ -72,10 +72,29 @@ def is_timestamp_text(c: Column) -> Column:
     return F.coalesce(parse_timestamp(c).isNotNull(), F.lit(False))
 
 
-# Ten million such amounts still fit the sums' decimal type.
-LARGEST_AMOUNT = 1e20
+# Amounts from here on do not go into exact sums, whose types thousands of larger ones could fill.
+LARGEST_EXACT = 1e12
+# They are summed in this unit instead, so that no sum passes the largest double.
+FAR_UNIT = 1e20
 
 
-def summable_amount(amount: Column) -> Column:
-    """The amount, kept within ``LARGEST_AMOUNT`` on either side of zero, so that no cell can stop a sum."""
-    return F.greatest(F.least(amount, F.lit(LARGEST_AMOUNT)), F.lit(-LARGEST_AMOUNT))
+def exact_part(amount: Column) -> Column:
+    """The amount as an exact decimal, or 0 where it is too large for one."""
+    return F.when(F.abs(amount) < LARGEST_EXACT, amount).otherwise(F.lit(0.0)).cast("decimal(38,10)")
+
+
+def is_far(amount: Column) -> Column:
+    """1 for an amount that ``exact_part`` leaves out, else 0."""
+    return F.when(F.abs(amount) >= LARGEST_EXACT, 1).otherwise(0).cast("long")
+
+
+def far_part(amount: Column) -> Column:
+    """What ``exact_part`` leaves out, in units of ``FAR_UNIT``; infinity counts as the largest double."""
+    largest = F.lit(1.7976931348623157e308)
+    return F.when(F.abs(amount) >= LARGEST_EXACT, F.greatest(F.least(amount, largest), -largest) / FAR_UNIT).otherwise(F.lit(0.0))
+
+
+def joined_mean(exact: Column, far: Column, far_rows: Column, rows: Column) -> Column:
+    """The mean of ``rows`` amounts from their exact sum and, if there are any, the sum of the far ones."""
+    mean = F.try_divide(exact.cast("double"), rows)
+    return F.when(far_rows > 0, mean + F.try_divide(far, rows) * FAR_UNIT).otherwise(mean)

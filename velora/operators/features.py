@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 
 from velora.config import AMOUNT_RATIO_EPS, DAY, DEFAULT_BUCKET_MICROS, DERIVED_COLUMNS, HOUR, MODEL_FEATURES, NUMERIC_FEATURES
 from velora.functions import rules
-from velora.functions.parsing import summable_amount
+from velora.functions.parsing import exact_part, far_part, is_far, joined_mean
 from velora.functions.timecols import day_of_week, epoch_micros, hour_of_day, weekend_flag
 from velora.operators.rolling import RollingSpec, rolling_features
 
-# Exact decimal type for amount sums, so that window differences cannot drift.
-AMOUNT_SUM_TYPE = "decimal(38,10)"
-
 # Tie-break after event_time for the running position of a row.
 _ORDER_TIES = ["transaction_id", "received_at"]
 
@@ -34,7 +31,7 @@ def time_features(df: DataFrame, time_col: str = "event_time") -> DataFrame:
     })
 
 
-def _ties(df: DataFrame) -> list[str]:
+def order_ties(df: DataFrame) -> list[str]:
     return [c for c in _ORDER_TIES if c in df.columns]
 
 
@@ -52,7 +49,7 @@ def user_history(
 def running_tx_count(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Lifetime position of each row in its user's time order, as ``tx_count_1d``
     and ``tx_count_7d`` (both lifetime counts). NULL for rows without a user."""
-    spec = RollingSpec(positions={"tx_count_1d": _ties(df)})
+    spec = RollingSpec(positions={"tx_count_1d": order_ties(df)})
     return user_history(df, spec, bucket_micros=bucket_micros).withColumn("tx_count_7d", F.col("tx_count_1d"))
 
 
@@ -80,9 +77,15 @@ def unique_devices_30d(df: DataFrame, device_col: str = "device_id", bucket_micr
     return user_history(df, spec, bucket_micros=bucket_micros)
 
 
-def _amount_sum() -> Column:
-    """The amount as an exact decimal; beyond the largest summable one it counts as that."""
-    return summable_amount(F.col("amount")).cast(AMOUNT_SUM_TYPE)
+def amount_sums(amount: Column | None = None) -> dict[str, tuple[Column, int]]:
+    """30-day sums of the amount. Exact decimals cannot drift; amounts beyond them are summed apart."""
+    amount = F.col("amount") if amount is None else amount
+    return {"_s30": (exact_part(amount), 30 * DAY), "_far30": (far_part(amount), 30 * DAY), "_fars30": (is_far(amount), 30 * DAY)}
+
+
+def average_amount() -> Column:
+    """Mean of the 30-day window; 0 for rows without a user (no history)."""
+    return F.coalesce(joined_mean(F.col("_s30"), F.col("_far30"), F.col("_fars30"), F.col("_n30")), F.lit(0.0))
 
 
 def amount_ratio_columns(avg: Column, amount: Column | None = None) -> dict[str, Column]:
@@ -96,16 +99,11 @@ def amount_ratio_columns(avg: Column, amount: Column | None = None) -> dict[str,
     }
 
 
-def _average(sum_col: str, count_col: str) -> Column:
-    """Mean of the window; 0 for rows without a user (no history)."""
-    return F.coalesce(F.try_divide(F.col(sum_col).cast("double"), F.col(count_col)), F.lit(0.0))
-
-
 def amount_anomaly_features(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """``avg_amount_30d`` over ``(t - 30d, t]`` and the features derived from it."""
-    spec = RollingSpec(counts={"_n30": 30 * DAY}, sums={"_s30": (_amount_sum(), 30 * DAY)})
-    out = user_history(df, spec, bucket_micros=bucket_micros).withColumn("avg_amount_30d", _average("_s30", "_n30"))
-    return out.withColumns(amount_ratio_columns(F.col("avg_amount_30d"))).drop("_n30", "_s30")
+    spec = RollingSpec(counts={"_n30": 30 * DAY}, sums=amount_sums())
+    out = user_history(df, spec, bucket_micros=bucket_micros).withColumn("avg_amount_30d", average_amount())
+    return out.withColumns(amount_ratio_columns(F.col("avg_amount_30d"))).drop("_n30", *spec.sums)
 
 
 def log_amount(amount: Column | None = None) -> Column:
@@ -130,12 +128,16 @@ def build_features(df: DataFrame, bucket_micros: int | str = DEFAULT_BUCKET_MICR
     kept = base.columns
     spec = RollingSpec(
         counts={"velocity_1h": HOUR, "velocity_24h": DAY, "_n30": 30 * DAY},
-        sums={"_s30": (_amount_sum(), 30 * DAY)},
+        sums=amount_sums(),
         distincts={"unique_devices_30d": (device_col, 30 * DAY)},
-        positions={"tx_count_1d": _ties(base)},
+        positions={"tx_count_1d": order_ties(base)},
     )
-    out = user_history(time_features(base), spec, bucket_micros=bucket_micros)
-    out = out.withColumns({"tx_count_7d": F.col("tx_count_1d"), "avg_amount_30d": _average("_s30", "_n30")})
+    return derived_features(user_history(time_features(base), spec, bucket_micros=bucket_micros), kept)
+
+
+def derived_features(out: DataFrame, kept: list[str]) -> DataFrame:
+    """The feature table from rows that have their time features and history; ``kept`` are the feed's own columns."""
+    out = out.withColumns({"tx_count_7d": F.col("tx_count_1d"), "avg_amount_30d": average_amount()})
     out = out.withColumns(amount_ratio_columns(F.col("avg_amount_30d")))
     out = out.withColumns({
         "fraud_risk_score_weighted": rules.risk_score(),

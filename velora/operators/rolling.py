@@ -2,20 +2,22 @@
 
 A plain ``Window.partitionBy(user)`` sends every row of a user to one task,
 and a single account may hold a third of all rows. Every feature here is
-instead rewritten as a running sum over a stream of events in time order:
+instead a running sum over a narrow stream of events in time order:
 
 * a trailing count or sum over ``(t - L, t]`` adds the row's value at ``t``
   and subtracts it again at ``t + L``;
 * a distinct count over ``[t - L, t]`` merges each (key, value) pair's
   coverage ``[s, s + L]`` into segments and adds 1 where a segment starts
   and subtracts 1 just after it ends;
-* a running position adds 1 per row in a total order.
+* a running position counts the rows of earlier instants, then ranks the rows
+  of one instant.
 
 A running sum splits exactly across time buckets: each (key, bucket)
 partition sums its own events and adds the totals of the key's earlier
 buckets, which come from a small per-bucket aggregate. Tasks therefore
-hold one bucket of one key, not a whole key. All events at the same
-instant share a bucket, so ``RANGE`` frames see every tied row.
+hold one bucket of one key, not a whole key. Events of one instant are added
+up first, so any number of tied rows is one step of the sum. Events carry no
+other columns: each row picks up the sums of its key and instant at the end.
 """
 
 from __future__ import annotations
@@ -50,40 +52,26 @@ class RollingSpec:
     positions: dict[str, list[str]] = field(default_factory=dict)
 
 
-def _segment_events(rows: DataFrame, key: str, value: str, length: int, name: str, bucket: int) -> DataFrame:
+def _segment_events(rows: DataFrame, key: str, value: str, length: int, name: str) -> DataFrame:
     """+1 where a (key, value) coverage segment starts, -1 one microsecond after it ends.
 
-    Consecutive times of a pair come from a window per (key, value, bucket)
-    plus the neighbouring buckets' extremes, so a hot pair is split too.
-    The pairs are shuffled once; the window and the bucket extremes both
-    read that one exchange.
+    Times in one stretch of ``length`` never leave a gap, so a pair's first and
+    last time in each stretch say where its segments break. These few rows are all
+    that is shuffled, however busy the pair.
     """
-    pairs = (
+    stretches = (
         rows.filter(F.col(value).isNotNull())
-        .select(key, value, _T)
-        .withColumn("_seg_b", bucket_of(_T, bucket))
-        .repartition(key, value, "_seg_b")
+        .groupBy(key, value, bucket_of(_T, length).alias("_stretch"))
+        .agg(F.min(_T).alias("_first"), F.max(_T).alias("_last"))
     )
-    extremes = pairs.groupBy(key, value, "_seg_b").agg(F.min(_T).alias("_mn"), F.max(_T).alias("_mx"))
-    by_pair = Window.partitionBy(key, value).orderBy("_seg_b")
-    extremes = extremes.select(
-        key, value, "_seg_b",
-        F.lag("_mx").over(by_pair).alias("_prev_bucket_max"),
-        F.lead("_mn").over(by_pair).alias("_next_bucket_min"),
+    by_pair = Window.partitionBy(key, value).orderBy("_stretch")
+    before, after = F.lag("_last").over(by_pair), F.lead("_first").over(by_pair)
+    edges = stretches.select(
+        key,
+        F.when(before.isNull() | (F.col("_first") - before > length), F.struct(F.col("_first").alias(_T), F.lit(1).cast("long").alias(name))).alias("_start"),
+        F.when(after.isNull() | (after - F.col("_last") > length), F.struct((F.col("_last") + (length + 1)).alias(_T), F.lit(-1).cast("long").alias(name))).alias("_end"),
     )
-    in_bucket = Window.partitionBy(key, value, "_seg_b").orderBy(_T)
-    pairs = pairs.select(
-        key, value, "_seg_b", _T,
-        F.lag(_T).over(in_bucket).alias("_prev"),
-        F.lead(_T).over(in_bucket).alias("_next"),
-    ).join(extremes, [key, value, "_seg_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_max"))
-    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_min"))
-    start = F.when(prev.isNull() | (F.col(_T) - prev > length),
-                   F.struct(F.col(_T).alias(_T), F.lit(1).cast("long").alias(name)))
-    end = F.when(nxt.isNull() | (nxt - F.col(_T) > length),
-                 F.struct((F.col(_T) + F.lit(length + 1)).alias(_T), F.lit(-1).cast("long").alias(name)))
-    return pairs.select(key, F.inline(F.filter(F.array(start, end), lambda e: e.isNotNull())))
+    return edges.select(key, F.inline(F.array_compact(F.array("_start", "_end"))))
 
 
 # Rows the busiest (key, bucket) should hold when the width is chosen from the data.
@@ -129,62 +117,51 @@ def rolling_features(
     """
     if bucket_micros == "auto":
         bucket_micros = choose_bucket_width(df, key, time_micros)
-    columns = df.columns
+    columns = [F.col(f"`{c}`") for c in df.columns]
     count_names = list(spec.counts)
     sum_names = list(spec.sums)
     distinct_names = list(spec.distincts)
-    position_names = list(spec.positions)
     deltas = count_names + sum_names + distinct_names
 
     base = df.withColumn(_T, time_micros)
     keyed = base.filter(F.col(key).isNotNull() & F.col(_T).isNotNull())
-    unkeyed = base.filter(F.col(key).isNull() | F.col(_T).isNull())
-
-    # The row itself: every count +1, every sum +value, carrying all columns.
-    row_deltas = {n: F.lit(1).cast("long") for n in count_names}
-    row_deltas.update({n: spec.sums[n][0] for n in sum_names})
-    row_deltas.update({n: F.lit(0).cast("long") for n in distinct_names})
-    events = keyed.withColumns({**row_deltas, _ROW: F.lit(1).cast("long")})
-
-    # Expiry of each window length, one helper event per row and length.
-    lengths = sorted({spec.counts[n] for n in count_names} | {spec.sums[n][1] for n in sum_names})
-    for length in lengths:
-        expire = {n: F.lit(-1).cast("long") for n in count_names if spec.counts[n] == length}
-        expire.update({n: -spec.sums[n][0] for n in sum_names if spec.sums[n][1] == length})
-        events = events.unionByName(
-            keyed.select(F.col(key), (F.col(_T) + F.lit(length)).alias(_T), *[e.alias(n) for n, e in expire.items()]),
-            allowMissingColumns=True,
-        )
+
+    # One narrow pass gives every row's own event and one expiry for each window length.
+    one = F.lit(1).cast("long")
+    lengths = {**spec.counts, **{n: length for n, (_, length) in spec.sums.items()}}
+    own = {**dict.fromkeys(count_names, one), **{n: spec.sums[n][0] for n in sum_names}}
+    none = {n: F.lit(None).cast(t) for n, t in keyed.select(*[c.alias(n) for n, c in own.items()]).dtypes}
+
+    def event(shift: int, values: dict[str, Column], rows: Column) -> Column:
+        return F.struct((F.col(_T) + F.lit(shift)).alias(_T), *[values.get(n, none[n]).alias(n) for n in own], rows.alias(_ROW))
+
+    expiries = [event(length, {n: -c for n, c in own.items() if lengths[n] == length}, F.lit(0).cast("long")) for length in sorted(set(lengths.values()))]
+    events = keyed.select(key, F.inline(F.array(event(0, own, one), *expiries)))
     for name in distinct_names:
         value, length = spec.distincts[name]
-        events = events.unionByName(
-            _segment_events(keyed, key, value, length, name, bucket_micros), allowMissingColumns=True)
+        events = events.unionByName(_segment_events(keyed, key, value, length, name), allowMissingColumns=True)
 
-    # One shuffle of the events by (key, bucket); the bucket totals, the join
-    # and the windows below all read this exchange.
-    events = events.withColumn(_B, bucket_of(_T, bucket_micros)).repartition(key, _B)
+    # The only shuffle of the events. Bucket totals and running sums both read it; without the filter,
+    # which always holds, Spark would add one on the side of the sums alone and shuffle twice.
     totals = [*deltas, _ROW]
-
-    # Totals of each key's earlier buckets: small, one row per (key, bucket).
-    per_bucket = events.groupBy(key, _B).agg(*[F.sum(c).alias(c) for c in totals])
+    instants = (
+        events.withColumn(_B, bucket_of(_T, bucket_micros)).filter(F.col(_B).isNotNull()).repartition(key, _B)
+        .groupBy(key, _B, _T).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals])
+    )
+    # Totals of each key's earlier buckets: one row per (key, bucket).
+    per_bucket = instants.groupBy(key, _B).agg(*[F.sum(c).alias(c) for c in totals])
     earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        key, _B, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_off_{c}") for c in totals])
-    events = events.join(offsets, [key, _B])
-
-    upto_now = Window.partitionBy(key, _B).orderBy(_T).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = {}
-    for name in deltas:
-        out[name] = F.coalesce(F.sum(name).over(upto_now), F.lit(0)) + F.col(f"_off_{name}")
-    for name in position_names:
-        order = [F.col(_T)] + [F.col(c).asc_nulls_first() for c in spec.positions[name]]
-        in_order = Window.partitionBy(key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out[name] = F.sum(F.coalesce(F.col(_ROW), F.lit(0))).over(in_order) + F.col(f"_off_{_ROW}")
-    events = events.withColumns(out).filter(F.col(_ROW) == 1)
-
-    new_cols = deltas + position_names
-    kept = events.select(*[F.col(f"`{c}`") for c in columns], *[F.col(n) for n in new_cols])
-    defaults = {n: F.lit(0).cast("long") for n in count_names + distinct_names}
-    defaults.update({n: F.lit(None).cast(kept.schema[n].dataType) for n in sum_names + position_names})
-    rest = unkeyed.select(*[F.col(f"`{c}`") for c in columns], *[defaults[n].alias(n) for n in new_cols])
-    return kept.unionByName(rest)
+    offsets = per_bucket.select(key, _B, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_off_{c}") for c in totals])
+    upto_now = Window.partitionBy(key, _B).orderBy(_T).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {c: (F.sum(c).over(upto_now) + F.col(f"_off_{c}")).alias(f"_sum_{c}") for c in totals}
+    sums = (
+        instants.join(offsets, [key, _B]).select(key, _T, F.col(_ROW).alias("_tied"), *running.values())
+        .filter("_tied > 0").withColumn("_before", F.col(f"_sum_{_ROW}") - F.col("_tied"))
+    )
+
+    out = {n: F.coalesce(F.col(f"_sum_{n}"), F.lit(0)) for n in count_names + distinct_names}
+    out.update({n: F.col(f"_sum_{n}") for n in sum_names})
+    for name, ties in spec.positions.items():
+        in_order = Window.partitionBy(key, _T).orderBy(*[F.col(c).asc_nulls_first() for c in ties] or [F.col(_T)])
+        out[name] = F.col("_before") + F.row_number().over(in_order)
+    return base.join(sums, [key, _T], "left").select(*columns, *[c.alias(n) for n, c in out.items()])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.operators import cleaning, features
+from velora.operators import arrival, cleaning, features
 from velora.sources.tables import read_table
 
 # Fill time for unparseable event times in the scheduled jobs.
@@ -33,6 +33,11 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(clean_payments(spark, data_dir))
 
 
+def features_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as live scoring saw it: each payment with what had arrived by then."""
+    return arrival.features_at_arrival(clean_payments(spark, data_dir))
+
+
 def riskiest_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` payments with the highest rule score given each user's recent
     history; ties by transaction id, then arrival time. Needs no model."""

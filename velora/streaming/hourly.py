@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.functions.parsing import summable_amount
+from velora.functions.parsing import exact_part, far_part, is_far, joined_mean
 from velora.streaming.feeds import exists, join, list_names
 
 
@@ -23,10 +23,10 @@ def hourly_volume(stream: DataFrame) -> DataFrame:
         .agg(
             F.count("*").cast("long").alias("transactions"),
             F.count_if(F.col("is_fraud") == 1).cast("long").alias("frauds"),
-            F.sum(summable_amount(amount).cast("decimal(38,10)")).alias("amount_total"),
+            F.sum(exact_part(amount)).alias("exact"), F.sum(far_part(amount)).alias("far"), F.sum(is_far(amount)).alias("far_rows"),
         )
         .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "transactions", "frauds",
-                F.col("amount_total").cast("double").alias("amount_total"))
+                joined_mean(F.col("exact"), F.col("far"), F.col("far_rows"), F.lit(1)).alias("amount_total"))
     )
 
 
