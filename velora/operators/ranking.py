@@ -71,14 +71,14 @@ def ascending_position(df: DataFrame, order_cols: list[str], prefix: int = TEXT_
 VALUE_BUCKETS = 64
 
 
-def cumulative_ascending(
+def running_counts(
     df: DataFrame,
     value_col: str,
-    count_col: str,
+    count_cols: list[str],
     group_cols: list[str],
     buckets: int = VALUE_BUCKETS,
 ) -> DataFrame:
-    """Add ``cum``: the sum of ``count_col`` over rows of the group with value <= this row's.
+    """Add ``cum_<c>`` for each count column: its sum over rows of the group with value <= this row's.
 
     ``df`` holds one row per (group, distinct value). Bucket edges are
     approximate quantiles of each group's values (a bounded table of
@@ -87,20 +87,25 @@ def cumulative_ascending(
     """
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*group_cols).agg(F.percentile_approx(value_col, probs, 1000).alias("_edges"))
-    d = df.join(F.broadcast(edges), group_cols)
+    d = df.join(edges, group_cols)
     d = d.withColumn("_cb", F.size(F.filter("_edges", lambda e: e < F.col(value_col)))).drop("_edges")
-    totals = d.groupBy(*group_cols, "_cb").agg(F.sum(count_col).alias("_t"))
+    totals = d.groupBy(*group_cols, "_cb").agg(*[F.sum(c).alias(c) for c in count_cols])
     earlier = Window.partitionBy(*group_cols).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_cb", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    offsets = totals.select(*group_cols, "_cb", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_off_{c}") for c in count_cols])
     within = Window.partitionBy(*group_cols, "_cb").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (
-        d.join(F.broadcast(offsets), [*group_cols, "_cb"])
-        .withColumn("cum", F.sum(count_col).over(within) + F.col("_off"))
-        .drop("_cb", "_off")
+        d.join(offsets, [*group_cols, "_cb"])
+        .withColumns({f"cum_{c}": F.sum(c).over(within) + F.col(f"_off_{c}") for c in count_cols})
+        .drop("_cb", *[f"_off_{c}" for c in count_cols])
     )
 
 
+def cumulative_ascending(df: DataFrame, value_col: str, count_col: str, group_cols: list[str], buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """Add ``cum``: the sum of ``count_col`` over rows of the group with value <= this row's."""
+    return running_counts(df, value_col, [count_col], group_cols, buckets).withColumnRenamed(f"cum_{count_col}", "cum")
+
+
 def _answers(rank: Column) -> Column:
     """True for the distinct value holding 1-based ``rank``: ``cum - count < rank <= cum``."""
     return (F.col("cum") - F.col("_c") < rank) & (rank <= F.col("cum"))

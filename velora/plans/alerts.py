@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.config import ALERT_THRESHOLD, SERVING_MODEL, SHADOW_MODEL
-from velora.operators import metrics, scores
-from velora.plans.features import build_features, clean_payments
+from velora.config import ALERT_THRESHOLD, CATEGORICAL_FEATURES, NUMERIC_FEATURES, SERVING_MODEL, SHADOW_MODEL
+from velora.operators import cases, cleaning, drift, features, metrics, scores
+from velora.operators.model import DEFAULT_SPLIT
+from velora.plans.features import AS_OF, build_features, clean_payments
 from velora.session import shared_dir
 from velora.sources.tables import read_table
 
@@ -82,6 +83,25 @@ def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's alerts in cases, so that one burst is reviewed at once; 24 quiet hours end a case."""
+    payments = clean_payments(spark, data_dir).select("transaction_id", "received_at", "event_time", "user_id", "device_id", "amount")
+    scored = scores.scored_features(payments, read_table(spark, data_dir, "model_scores"))
+    return cases.alert_cases(scores.alert_rows(scored, ALERT_THRESHOLD))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved, month by month, since the rows that the model is trained on.
+
+    Payments without an event time belong to no month.
+    """
+    payments = read_table(spark, data_dir, "payments").withColumn("month", F.date_format("event_time", "yyyy-MM"))
+    built = features.build_features(cleaning.clean_payments(payments, as_of=AS_OF))
+    inputs = features.model_feature_matrix(built, ("month", "event_time"))
+    trained = F.col("month").isNotNull() & (F.col("event_time") < F.lit(DEFAULT_SPLIT).cast("timestamp_ntz"))
+    return drift.input_drift(inputs, F.col("month"), trained, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+
+
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every distinct serving score."""
     return metrics.pr_curve(scored_payments(spark, data_dir))
