@@ -100,6 +100,25 @@ def test_averages_hold_for_amounts_of_any_size(spark):
     assert got[5] > 1e307 and got[7] == 0.7
 
 
+@pytest.mark.parametrize("accuracy", [100_000, 200, 50])
+def test_quantiles_are_exact_whatever_the_brackets(spark, monkeypatch, accuracy):
+    import random
+
+    from velora.operators import ranking
+
+    monkeypatch.setattr(ranking, "BRACKET_ACCURACY", accuracy)
+    draw = random.Random(accuracy)
+    groups = {"a": [draw.gauss(0, 9) for _ in range(999)], "b": [float(draw.randrange(4)) for _ in range(3000)], "c": [1.0, 2.0], "d": [7.0], "e": [1e30, -1e30, 0.0, -0.5]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double").repartition(5)
+    got = {r["g"]: r for r in ranking.exact_quantiles(df, ["g"], "v", {"p1": 0.01, "p25": 0.25, "p50": 0.5, "p99": 0.99}).collect()}
+    for g, values in groups.items():
+        values.sort()
+        for name, q in (("p1", 0.01), ("p25", 0.25), ("p50", 0.5), ("p99", 0.99)):
+            at = (len(values) - 1) * q
+            low, high = values[math.floor(at)], values[math.ceil(at)]
+            assert got[g][name] == pytest.approx(low + (at - math.floor(at)) * (high - low))
+
+
 RULE_CASES = [
     ("typing_speed", [2, 4], [1, 1.99, 4.01, 6], [0, 0.99, 6.01]),
     ("nav_speed", [0.3, 0.6], [0.1, 0.29, 0.61, 1], [0, 0.09, 1.01]),

@@ -106,33 +106,36 @@ def cumulative_ascending(df: DataFrame, value_col: str, count_col: str, group_co
     return running_counts(df, value_col, [count_col], group_cols, buckets).withColumnRenamed(f"cum_{count_col}", "cum")
 
 
-def _answers(rank: Column) -> Column:
-    """True for the distinct value holding 1-based ``rank``: ``cum - count < rank <= cum``."""
-    return (F.col("cum") - F.col("_c") < rank) & (rank <= F.col("cum"))
+# Rank accuracy of the brackets around a quantile: they hold about one value in 25,000.
+BRACKET_ACCURACY = 100_000
 
 
-def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float], more: list[Column] | None = None) -> DataFrame:
     """Quantiles by linear interpolation at position ``(n - 1) q`` of the sorted values.
 
-    ``long_df`` has one row per value (NULLs already removed). Values are
-    counted per distinct value and ranked with ``cumulative_ascending``,
-    so no group is ever gathered in one task. Returns one row per group
-    with a column per entry of ``probs``.
+    ``long_df`` has one row per value (NULLs already removed). A first pass finds,
+    for each quantile, two values that are sure to enclose it; a second one counts
+    the values below them as one and those between them one by one. So only a small
+    part of a large group is ever put in order. Returns one row per group with a column
+    per entry of ``probs`` and the named aggregates ``more``, taken in the first pass.
     """
-    counts = long_df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_c"))
-    ranked = cumulative_ascending(counts, value_col, "_c", group_cols)
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    wanted = []
-    for name, q in probs.items():
-        h = (F.col("_n") - 1) * F.lit(q)
-        wanted.append(F.struct(F.lit(name).alias("_q"), (F.floor(h) + 1).alias("_lo"),
-                               (F.ceil(h) + 1).alias("_hi"), (h - F.floor(h)).alias("_frac")))
-    # One row per group and quantile: a bounded table, broadcast to the ranks.
-    targets = F.broadcast(sizes.select(*group_cols, F.inline(F.array(*wanted))))
-    lo = ranked.join(targets, group_cols).filter(_answers(F.col("_lo"))).select(
-        *group_cols, "_q", "_frac", F.col(value_col).alias("_vlo"))
-    hi = ranked.join(targets, group_cols).filter(_answers(F.col("_hi"))).select(
-        *group_cols, "_q", F.col(value_col).alias("_vhi"))
-    picked = lo.join(hi, [*group_cols, "_q"]).select(
-        *group_cols, "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_v"))
-    return picked.groupBy(*group_cols).pivot("_q", list(probs)).agg(F.first("_v"))
+    slack = 3 / BRACKET_ACCURACY  # the approximation may be off by one part, and one value by another
+    edges = [min(max(q + side, 0.0), 1.0) for q in probs.values() for side in (-slack, slack)]
+    groups = long_df.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, edges, BRACKET_ACCURACY).alias("_edges"), F.count("*").alias("_n"), *(more or []))
+    small, end = F.col("_n") <= BRACKET_ACCURACY, F.lit(float("inf"))
+    brackets = [F.struct(F.lit(name).alias("_q"), F.when(small, -end).otherwise(F.col("_edges")[2 * i]).alias("_low"), F.when(small, end).otherwise(F.col("_edges")[2 * i + 1]).alias("_high"))
+                for i, name in enumerate(probs)]
+    value = F.col(value_col)
+    # One row per group, whose size Spark knows before it chooses the join.
+    near = long_df.join(groups.select(*group_cols, F.array(*brackets).alias("_brackets")), group_cols).select(
+        *group_cols, value_col, F.inline(F.filter("_brackets", lambda b: value <= b["_high"])))
+    counts = near.groupBy(*group_cols, "_q", F.when(value >= F.col("_low"), value).alias("_v")).agg(F.count("*").alias("_c"))
+    in_order = Window.partitionBy(*group_cols, "_q").orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_upto", F.sum("_c").over(in_order)).join(groups.select(*group_cols, "_n"), group_cols)
+    place = (F.col("_n") - 1) * F.element_at(F.create_map(*[F.lit(x) for pair in probs.items() for x in pair]), F.col("_q"))
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+    picked = ranked.withColumn("_place", place).groupBy(*group_cols, "_q").agg(at(F.floor("_place")).alias("_lo"), at(F.ceil("_place")).alias("_hi"), F.max("_place").alias("_place"))
+    interpolated = picked.withColumn("_at", F.col("_lo") + (F.col("_place") - F.floor("_place")) * (F.col("_hi") - F.col("_lo")))
+    wide = interpolated.groupBy(*group_cols).agg(*[F.max(F.when(F.col("_q") == name, F.col("_at"))).alias(name) for name in probs])
+    return wide.join(groups.drop("_edges", "_n"), group_cols) if more else wide
