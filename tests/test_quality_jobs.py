@@ -48,7 +48,7 @@ def test_shared_devices_match_a_pairwise_search(spark):
 
 
 def test_variants_name_the_common_form(spark):
-    values = ["food"] * 3 + ["Food", " fo od", "caf\u00e9", "cafe", "gift_cards", "gift cards", None]
+    values = ["food"] * 3 + ["Food", " fo od", "caf\u00e9", "cafe", "gift_cards", "gift cards", "fo\x1cod", None]
     got = quality.text_variants(spark.createDataFrame([(v,) for v in values], "c string"), "c")
     assert rows(got, "c", "common_form", "rows", "common_rows") == [(" fo od", "food", 1, 3), ("Food", "food", 1, 3), ("caf\u00e9", "cafe", 1, 1)]
 

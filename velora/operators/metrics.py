@@ -277,9 +277,9 @@ def approx_curve_areas(df: DataFrame, score_col: str = "model_score", label_col:
 
     Rows are reduced to at most ``bins`` (score bin, positives, negatives)
     cells by partial aggregation; the exact area code then runs on the
-    bins, treating each bin as one tied score.
+    bins, treating each bin as one tied score. Rows without a score are left out.
     """
-    binned = df.withColumn(
+    binned = df.filter(F.col(score_col).isNotNull()).withColumn(
         "_bin", F.least(F.greatest(F.floor(F.col(score_col) * F.lit(bins)), F.lit(0)), F.lit(bins)).cast("double"))
     return curve_areas(binned, "_bin", label_col).select("roc_auc", "pr_auc", "positives", "negatives")
 

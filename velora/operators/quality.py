@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import warnings
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from velora.functions import rules
 from velora.functions.timecols import epoch_micros
 from velora.operators.ranking import cumulative_ascending
+from velora.operators.rolling import RollingSpec, rolling_features
 
 
 def quality_summary(df: DataFrame, approx: bool = False, rsd: float = 0.005) -> DataFrame:
@@ -165,22 +167,14 @@ def arrival_delays(df: DataFrame, quantiles: dict[str, float], channel: str = "c
 def shared_devices(df: DataFrame, span_micros: int) -> DataFrame:
     """Devices that different accounts used within ``span_micros`` of each other.
 
-    A row is shared if another account's row on the device lies that near. Its
-    nearest one, on either side, is the neighbouring moment or, where only the
-    row's own account was seen then, the one before that account's run began.
+    A row is shared if at least two accounts have rows on the device that near to it,
+    its own among them. These are counted like the devices of a user, in time
+    buckets, so a busy device is split over tasks.
     """
     rows = df.select("device_id", "user_id", epoch_micros("event_time").alias("t"), "is_fraud").dropna(subset=["device_id", "user_id", "t"])
-    near = rows.groupBy("device_id", "t").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
-    for side, order in (("before", F.col("t").asc()), ("after", F.col("t").desc())):
-        device = Window.partitionBy("device_id").orderBy(order)
-        near = near.withColumn(f"{side}_one", F.lag(F.struct("t", "low", "high")).over(device))
-        one = F.col(f"{side}_one")
-        run_begins = (one["low"] != F.col("low")) | (one["high"] != F.col("high")) | (one["low"] != one["high"])
-        near = near.withColumn(f"{side}_two", F.last(F.when(run_begins, one), ignorenulls=True).over(device.rowsBetween(Window.unboundedPreceding, 0)))
-    other_account = lambda at: F.coalesce((F.abs(F.col(f"{at}.t") - F.col("t")) <= span_micros) & ((F.col(f"{at}.low") != F.col("user_id")) | (F.col(f"{at}.high") != F.col("user_id"))), F.lit(False))
-    same_time = (F.col("low") != F.col("user_id")) | (F.col("high") != F.col("user_id"))
-    is_shared = same_time | other_account("before_one") | other_account("before_two") | other_account("after_one") | other_account("after_two")
-    pairs = rows.join(near, ["device_id", "t"]).where(is_shared).groupBy("device_id", "user_id").agg(F.count("*").alias("account_rows"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    near = RollingSpec(distincts={"accounts_near": ("user_id", span_micros)}, ahead={"accounts_near": span_micros})
+    shared = rolling_features(rows, "device_id", F.col("t"), near).where("accounts_near > 1")
+    pairs = shared.groupBy("device_id", "user_id").agg(F.count("*").alias("account_rows"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
     devices = pairs.groupBy("device_id").agg(F.count("*").alias("accounts"), F.sum("account_rows").alias("device_rows"), F.sum("frauds").alias("device_frauds"))
     return pairs.join(devices, "device_id").select("device_id", "user_id", "account_rows", "accounts", "device_rows", "device_frauds", (F.col("device_frauds") / F.col("device_rows")).alias("fraud_rate"))
 
@@ -191,7 +185,8 @@ def text_variants(df: DataFrame, column: str) -> DataFrame:
     @F.pandas_udf("string")
     def plain(values: pd.Series) -> pd.Series:
         bare = lambda text: "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn").lower()
-        return values.map(lambda text: "".join(bare(text).split()))
+        # Python also splits at four control characters that Unicode does not count as white space.
+        return values.map(lambda text: re.sub(r"[^\S\x1c-\x1f]+", "", bare(text)))
 
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows")).withColumn("_plain", plain(column))
     common = counts.groupBy("_plain").agg(F.min(F.struct((-F.col("rows")).alias("order"), F.col(column).alias("form"))).alias("_first"))

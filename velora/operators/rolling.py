@@ -42,6 +42,7 @@ class RollingSpec:
     ``counts``: name -> L, rows of the key with time in ``(t - L, t]``.
     ``sums``: name -> (value expression, L), sum of the value over ``(t - L, t]``.
     ``distincts``: name -> (column, L), distinct non-null values over ``[t - L, t]``.
+    ``ahead``: name -> A, for distinct counts that also look ahead, over ``[t - L, t + A]``.
     ``positions``: name -> tie-break columns; 1-based position of the row in
     its key's order by time, then those columns.
     """
@@ -49,6 +50,7 @@ class RollingSpec:
     counts: dict[str, int] = field(default_factory=dict)
     sums: dict[str, tuple[Column, int]] = field(default_factory=dict)
     distincts: dict[str, tuple[str, int]] = field(default_factory=dict)
+    ahead: dict[str, int] = field(default_factory=dict)
     positions: dict[str, list[str]] = field(default_factory=dict)
 
 
@@ -139,7 +141,10 @@ def rolling_features(
     events = keyed.select(key, F.inline(F.array(event(0, own, one), *expiries)))
     for name in distinct_names:
         value, length = spec.distincts[name]
-        events = events.unionByName(_segment_events(keyed, key, value, length, name), allowMissingColumns=True)
+        ahead = spec.ahead.get(name, 0)
+        # A value counts from so much earlier on.
+        segments = _segment_events(keyed, key, value, length + ahead, name).withColumn(_T, F.col(_T) - ahead)
+        events = events.unionByName(segments, allowMissingColumns=True)
 
     # The only shuffle of the events. Bucket totals and running sums both read it; without the filter,
     # which always holds, Spark would add one on the side of the sums alone and shuffle twice.

@@ -33,18 +33,20 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read CSV with a header, every column as text exactly as written.
 
     Quoted fields may hold commas, quotes and line breaks. No type is
-    inferred; cleaning parses the text (see ``operators.cleaning``).
+    inferred; cleaning parses the text (see ``operators.cleaning``). Because of the
+    line breaks each file is read by one task. For a feed without any in its
+    cells, ``line_breaks=False`` lets Spark split large files.
     """
     if not path.rstrip("/").endswith(".csv"):
         raise ValueError(f"unsupported format for {path!r}: expected .csv")
     _check_exists(path)
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)

@@ -36,7 +36,7 @@ from velora.streaming.feeds import exists, join, read_markers, read_text, write_
 
 _COUNTS_SCHEMA = "user_id bigint, _done bigint"
 _BATCH = "_batch"
-DEFAULT_LATENESS = dt.timedelta(days=4)
+DEFAULT_LATENESS = dt.timedelta(days=10)
 
 
 def _ts(value: dt.datetime) -> F.Column:
