@@ -201,7 +201,7 @@ def _part_row(part: Part) -> pa.Table:
     return pa.table({k: pa.array([v], t) for (k, v), t in zip(part._asdict().items(), (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()))})
 
 
-def train(documents: DataFrame, text: str = "text", order: int = 3, least: int = 2, weight: float = 20.0) -> Model:
+def train(documents: DataFrame, text: str = "text", order: int = 3, least: int = 1, weight: float = 20.0) -> Model:
     """Learns the words and n-grams of up to ``order`` words from whole texts.
 
     Words are what stands between white space, with A-Z in lower case; each text
