@@ -2,8 +2,12 @@
 
 import collections
 import hashlib
+import io
+import random
+import re
 
 import numpy as np
+import pytest
 
 from velora.llm import hamming_search, sharding, url_rules, warc
 
@@ -30,10 +34,25 @@ def test_longest_fitting_rule_wins(spark):
         "http://net": ("net", "", "allow"), "x": ("", "", "allow"), None: ("", "", "allow"), "": ("", "", "allow"), "http://a.org/x/y.php": ("a.org", "/x/y.php", "block"),
         "http://a.org/y.php": ("a.org", "/y.php", "allow"), "//://q.net/a\nb": ("q.net", "/a\nb", "block"), "http://aXnet/": ("axnet", "/", "allow"),
     }
-    pages = spark.createDataFrame([(u, "old") for u in cases] * 2, "url string, rule string")
+    pages = spark.createDataFrame([(u, "old", 1) for u in cases] * 2, "url string, rule string, best int")
     got = url_rules.judge_urls(pages, rules).collect()
     assert len(got) == 2 * len(cases)
-    assert all((r["host"], r["path"], r["verdict"]) == cases[r["url"]] for r in got)
+    assert all((r["host"], r["path"], r["verdict"], r["best"]) == (*cases[r["url"]], 1) for r in got)
+
+
+def test_rules_match_a_plain_search(spark):
+    """Addresses and rules drawn from few words, against a check of every rule on every address."""
+    draw = random.Random(3)
+    host = lambda n: ".".join(draw.choice(["a", "b", "net", "org"]) for _ in range(n))
+    path = lambda: "/" + "".join(draw.choice(["a/", "b/", "ab", ".c"]) for _ in range(draw.randrange(4)))
+    rules = list({r.name: r for r in (url_rules.Rule(draw.choice(["allow", "block"]), host(draw.randint(1, 3)), path()) for _ in range(60))}.values())
+    urls = [f"http://{host(draw.randint(1, 5))}{path()}{draw.choice(['', '?a/', '#b/'])}" for _ in range(800)]
+    got = {r["url"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    for url in urls:
+        where, _, rest = re.split("[?#]", url)[0].removeprefix("http://").partition("/")
+        fits = [r for r in rules if f".{where}".endswith(f".{r.host}") and f"/{rest}".startswith(r.path)]
+        best = min(fits, key=lambda r: (-len(r.name), r.name), default=None)
+        assert got[url] == ((best.name, best.verdict) if best else (None, "allow"))
 
 
 def test_archives_return_every_page(spark):
@@ -50,7 +69,17 @@ def test_archives_return_every_page(spark):
     assert warc.read_archives(warc.archive_pages(df.limit(0))).count() == 0
 
 
-def test_neighbours_match_brute_force(spark):
+def test_cut_off_archives_are_an_error():
+    whole = warc.response(1, "http://a/", b"x" * 50, "2026-01-01T00:00:00Z").encode()
+    assert len(list(warc.read_records(io.BytesIO(whole * 2)))) == 2
+    with pytest.raises(ValueError, match="ends after"):
+        list(warc.read_records(io.BytesIO(whole[:-20])))
+
+
+@pytest.mark.parametrize("rows,queries", [(4096, 32_768), (150, 4)])
+def test_neighbours_match_brute_force(spark, monkeypatch, rows, queries):
+    monkeypatch.setattr(hamming_search, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(hamming_search, "QUERY_ROWS", queries)
     draw = np.random.default_rng(1)
     data = np.concatenate([draw.normal(size=(700, 24)), np.repeat(draw.normal(size=(1, 24)), 40, axis=0)]).astype("f4")
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(1000, None), (1001, [0.0] * 24), (1002, [float("nan")] * 24), (1050, [None] * 24), (1003, [1.0])]

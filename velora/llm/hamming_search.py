@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 10_000
 CODE_BITS = 256
-BLOCK_ROWS, QUERY_ROWS = 4096, 4096
+BLOCK_ROWS, QUERY_ROWS = 4096, 32_768
 
 
 class Coder(NamedTuple):

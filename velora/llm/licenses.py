@@ -23,11 +23,17 @@ _GNU = {
 }
 _COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
+# Licences that source files name in a tag.
+_TAGGED = [
+    "MIT", "ISC", "0BSD", "Unlicense", "Zlib", "NCSA", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "MPL-1.1", "MPL-2.0", "EPL-1.0", "EPL-2.0", "CC0-1.0",
+    *(f"{name}{kept}" for name in _GNU for kept in ("", "-only", "-or-later")),
+]
+
 # Notices of widely used licences, as their publishers word them. Those named "-short" only refer to a licence;
 # of these there are several wordings, down to the least that names licence and version.
 TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
-    "MIT-short": ("Released under the MIT License.", "Licensed under the MIT License.", "Distributed under the MIT License.", "under the MIT License", "under the terms of the MIT License", "under an MIT License"),
+    "MIT-short": ("Released under the MIT License.", "Licensed under the MIT License.", "Distributed under the MIT License.", "under the MIT License", "under the terms of the MIT License", "under an MIT License", "The MIT License (MIT)", "MIT License Copyright (c)"),
     "NCSA": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal with the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "Apache-2.0-short": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
@@ -53,6 +59,7 @@ TEMPLATES: dict[str, str | tuple[str, ...]] = {
         f"CC-{code}-{v}-short": (f"Licensed under CC {code} {v}.", f"CC {code} {v}", f"Creative Commons {name} {v}", f"Creative Commons {name.replace('ShareAlike', 'Share Alike')} {v}")
         for code, name in _COMMONS.items() for v in ("2.0", "2.5", "3.0", "4.0")
     },
+    **{f"{name}-tag": f"SPDX-License-Identifier: {name}" for name in _TAGGED},
 }
 
 
@@ -81,9 +88,11 @@ class Templates:
         for i, ids in enumerate(self.shingles):
             if len(ids):
                 self.classes.setdefault(max(4, 1 << (len(ids) - 1).bit_length()), []).append(i)
-        least = min((len(self.shingles[i]) / (2 * n) for n, members in self.classes.items() for i in members), default=0.5)
+        # A window that holds just enough of its template, and nothing else of it.
+        enough = lambda size, n: LEAST_CONTAINED * size / (2 * n + (1 - LEAST_CONTAINED) * size)
+        least = min((enough(len(self.shingles[i]), n) for n, members in self.classes.items() for i in members), default=0.5)
         draw = np.random.default_rng(3)
-        self.factors = draw.integers(1 << 62, size=bands_for(LEAST_CONTAINED * least), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = draw.integers(1 << 62, size=bands_for(least), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.lowest = {n: np.array([[(self.shingles[i] * f).min() for i in members] for f in self.factors]) for n, members in self.classes.items()}
         self.telling = [self._telling(i) for i in range(len(wordings))]
 

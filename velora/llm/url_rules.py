@@ -71,5 +71,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", default: s
 
     fits = found.join(index, "word").where(F.expr("concat(host, path) rlike pattern"))
     best = fits.groupBy("host", "path").agg(F.min(F.struct((-F.length("rule")).alias("order"), "rule", "verdict")).alias("best"))
-    judged = parsed.join(best, ["host", "path"], "left")
-    return judged.select(*kept, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    # The columns of the best rule take names that pages cannot keep.
+    chosen = best.select("host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
+    return parsed.join(chosen, ["host", "path"], "left").select(*kept, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

@@ -52,7 +52,10 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[Record]:
             else:
                 fields.append((name, value.strip()))
         record = Record(version, fields, b"")
-        block = stream.read(int(record.get("Content-Length") or 0))
+        size = int(record.get("Content-Length") or 0)
+        block = stream.read(size)
+        if len(block) < size:
+            raise ValueError(f"a record of {size} bytes ends after {len(block)}")
         yield record._replace(block=block)
 
 
