@@ -22,6 +22,8 @@ TOKENS_PER_PART = 4_000_000
 # Log probabilities are kept to 1/4000 of a power of ten, in 16 bits.
 STEPS = 4000
 HELD_COUNTS = 3_000_000
+# Text whose words are looked up at once; the more, the fewer searches for each.
+CHUNK_BYTES = 1 << 22
 DISCOUNT = 0.75
 
 
@@ -91,32 +93,36 @@ class Trie:
         Gives the node (-1: never seen), the word's share after the context, and
         the weight that remains for shorter contexts.
         """
-        nodes, share, rest = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
-        parts = len(self.model.levels[level])
-        if not parts:
-            return nodes, share, rest
-        asked = np.flatnonzero(contexts >= 0)
-        part = _part_of_context(contexts[asked], self.first[level - 1][-1], parts)
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(parts + 1))
-        for k in range(parts):
-            mine = asked[order[edges[k] : edges[k + 1]]]
-            if not len(mine) or not self.model.levels[level][k].nodes:
+        parts, asked = len(self.model.levels[level]), np.flatnonzero(contexts >= 0)
+        total = int(self.first[level - 1][-1])
+        # Every pair is sought once, in the order of the files, so that searches stay near each other.
+        pairs, which = np.unique(_pair(contexts[asked], words[asked] + 1, self.model.words + 1, total), return_inverse=True)
+        context, word = (pairs // np.uint64(self.model.words + 1)).astype(np.int64), (pairs % np.uint64(self.model.words + 1)).astype(np.int64) - 1
+        node, share, rest = np.full(len(pairs), -1), np.zeros(len(pairs)), np.ones(len(pairs))
+        edges = np.searchsorted(context, [_first_context(k, total, parts) for k in range(parts + 1)])
+        for k in np.flatnonzero(np.diff(edges)):
+            if not self.model.levels[level][k].nodes:
                 continue
             file, pointers, successors = self.files[level][k], self.pointers[level - 1][k], self.successors[level - 1][k]
-            context = contexts[mine] - _first_context(k, self.first[level - 1][-1], parts)
-            left = file["rest"][context]
-            rest[mine] = 10.0 ** (left / -STEPS)
-            mine, context = mine[left > 0], context[left > 0]  # the others have no successors
-            mine_known = words[mine] >= 0
-            mine, context = mine[mine_known], context[mine_known]
-            start, stop = pointers[context].astype(np.int64), pointers[context + 1].astype(np.int64)
+            own, mine = context[edges[k] : edges[k + 1]] - _first_context(k, total, parts), np.arange(edges[k], edges[k + 1])
+            left = file["rest"][own]
+            rest[mine] = _POWERS[left]
+            known = (left > 0) & (word[mine] >= 0)  # the other contexts have no successors
+            mine, own = mine[known], own[known]
+            if not len(own):
+                continue
+            new = np.append(True, own[1:] != own[:-1])
+            start, stop = pointers[own[new]].astype(np.int64), pointers[own[new] + 1].astype(np.int64)
             base = np.where(start > 0, successors[np.maximum(start - 1, 0)] + np.uint64(1), np.uint64(0))
-            place, equal = successors.successor(base + words[mine].astype(np.uint64))
-            seen = equal & (place < stop)
-            nodes[mine[seen]] = place[seen] + self.first[level][k]
-            share[mine[seen]] = 10.0 ** (file["share"][place[seen]] / -STEPS)
-        return nodes, share, rest
+            each = np.cumsum(new) - 1
+            place, equal = successors.successor(base[each] + word[mine].astype(np.uint64))
+            seen = equal & (place < stop[each])
+            node[mine[seen]] = place[seen] + self.first[level][k]
+            share[mine[seen]] = _POWERS[file["share"][place[seen]]]
+        found = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
+        for result, values in zip(found, (node, share, rest)):
+            result[asked] = values[which]
+        return found
 
     def walk(self, words: np.ndarray, bounds: np.ndarray, upto: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each level after the first, what ``step`` says of every word of the texts."""
@@ -127,6 +133,17 @@ class Trie:
             yield nodes, share, rest
 
 
+# The probability of each code.
+_POWERS = 10.0 ** (np.arange(1 << 16) / -STEPS)
+
+
+def _pair(contexts: np.ndarray, words: np.ndarray, sizes: int, total: int) -> np.ndarray:
+    """A context and a word below ``sizes`` as one number, which sorts like both."""
+    if total * sizes >= 1 << 64:
+        raise OverflowError(f"{total} contexts of {sizes} words do not fit 64 bits: train on a part of the corpus")
+    return contexts.astype(np.uint64) * np.uint64(sizes) + words.astype(np.uint64)
+
+
 def _before(nodes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The node of the place before, within the same text."""
     return np.where(first, -1, np.append(-1, nodes[:-1]))
@@ -170,7 +187,7 @@ def _count(texts: DataFrame, level: int, keys_of, part_of) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, held = [], 0
         for batch in batches:
-            for _, words in W.in_chunks(batch.column(0), W.VISIBLE):
+            for _, words in W.in_chunks(batch.column(0), W.VISIBLE, CHUNK_BYTES):
                 keys, counts = np.unique(keys_of(*tokens_of(words)), return_counts=True)
                 kept.append((keys, counts))
                 held += len(keys)
@@ -248,7 +265,7 @@ def _grown(texts: DataFrame, model: Model, level: int, parts: int, least: int, f
             pass
         before = _before(nodes, first)
         there = before >= 0
-        return before[there].astype(np.uint64) * np.uint64(words) + numbers[there].astype(np.uint64)
+        return _pair(before[there], numbers[there], words, contexts)
 
     def write_level(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
@@ -311,7 +328,7 @@ def score_texts(documents: DataFrame, model: Model, text: str = "text") -> DataF
         trie = opened(model)
         for batch in batches:
             results = []
-            for _, words in W.in_chunks(batch.column(place), W.VISIBLE):
+            for _, words in W.in_chunks(batch.column(place), W.VISIBLE, CHUNK_BYTES):
                 ids, bounds = tokens_of(words)
                 numbers, counts = trie.look_up(ids)
                 base = chance = (counts + 0.5) / (model.tokens + 0.5 * (model.words + 1))
