@@ -196,6 +196,42 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(21)}, **{100 + i: 100 for i in range(30)}}
 
 
+def test_language_model_matches_plain_counts(spark):
+    """Interpolated probabilities from dictionaries of n-grams, within the rounding of the stored codes."""
+    draw = random.Random(12)
+    vocabulary = ["a", "b", "c", "d", "Ab", "é", "x.y"]
+    write = lambda: " ".join(draw.choices(vocabulary, weights=[9, 5, 3, 2, 1, 1, 1], k=draw.randrange(25)))
+    train, asked = [write() for _ in range(150)], [write() + draw.choice(["", " new"]) for _ in range(40)]
+    tokens = lambda text: re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + [0]
+    counts = [collections.Counter(tuple(t[i : i + n]) for t in map(tokens, train) for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    total, weight = counts[0].total(), 20.0
+
+    def chance(words):
+        """Of the last word after the others."""
+        if len(words) == 1:
+            return (counts[0][words] + 0.5) / (total + 0.5 * (len(counts[0]) + 1))
+        after = {k: n for k, n in counts[len(words) - 1].items() if k[:-1] == words[:-1]}
+        everything = sum(after.values()) + weight
+        share = {k: (n - ngram_trie.DISCOUNT) / everything for k, n in after.items()}
+        return share.get(words, 0) + (1 - sum(share.values())) * chance(words[1:])
+
+    model = ngram_trie.train(spark.createDataFrame([(t,) for t in train], "text string"), weight=weight)
+    for r in ngram_trie.score_texts(table(spark, asked), model).collect():
+        words = tokens(asked[r["doc_id"]])
+        expected = sum(math.log10(chance(tuple(words[max(0, i - 2) : i + 1]))) for i in range(len(words)))
+        assert r["score"] == pytest.approx(expected, abs=0.001 * len(words))
+
+
+def test_machine_sums_all_pairs_of_terms():
+    draw = np.random.default_rng(5)
+    machine = toxicity.Machine(np.arange(9, dtype=np.uint64), draw.normal(size=9), draw.normal(size=(9, 4)), 0.3)
+    texts = [draw.choice(9, n, replace=False) for n in (0, 1, 2, 5, 9)]
+    odds = machine.log_odds(np.repeat(np.arange(5), [len(t) for t in texts]), np.concatenate(texts).astype(int), 5)
+    for text, found in zip(texts, odds):
+        pairs = sum(machine.vectors[a] @ machine.vectors[b] for i, a in enumerate(text) for b in text[:i])
+        assert found == pytest.approx(machine.bias + machine.weights[text].sum() + pairs)
+
+
 def test_language_model_counts_and_learns(spark):
     draw = random.Random(8)
     phrases = ["the cat sat on the mat", "a dog ran to the park", "Rain fell all day long"]
