@@ -204,7 +204,7 @@ def test_language_model_matches_plain_counts(spark):
     train, asked = [write() for _ in range(150)], [write() + draw.choice(["", " new"]) for _ in range(40)]
     tokens = lambda text: re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + [0]
     counts = [collections.Counter(tuple(t[i : i + n]) for t in map(tokens, train) for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
-    total, weight = counts[0].total(), 20.0
+    total, weight = counts[0].total(), 2.0
 
     def chance(words):
         """Of the last word after the others."""

@@ -10,14 +10,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-
+from pyspark.sql import functions as F
 
 from velora.llm import words as W
 from velora.llm.elias_fano import Monotone, open_arrays, write_arrays
 from velora.session import new_output_dir
 
 END = np.uint64(0xE703_7ED1_A0B4_28DB)
-WORD_PARTS = 128
+# The first level has this many files at least, and one for each so much text.
+WORD_PARTS, TEXT_PER_PART = 128, 1 << 28
 TOKENS_PER_PART = 4_000_000
 # Log probabilities are kept to 1/4000 of a power of ten, in 16 bits.
 STEPS = 4000
@@ -38,11 +39,12 @@ class Part(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The files of each level, the number of training tokens, and the weight kept for shorter contexts."""
+    """The files of each level, the number of training tokens, the weight kept for shorter contexts, and the bits of a word's hash that name its file."""
 
     levels: list[list[Part]]
     tokens: int
     weight: float
+    file_bits: int
 
     @property
     def words(self) -> int:
@@ -76,12 +78,12 @@ class Trie:
         """The number of each word (-1: unknown) and its count."""
         unique, which = np.unique(ids, return_inverse=True)
         number, count = np.full(len(unique), -1), np.zeros(len(unique), np.int64)
-        part = _part_of_hash(unique)
+        part = _part_of_hash(unique, self.model.file_bits)
         have = {p.part: i for i, p in enumerate(self.model.levels[0])}
-        edges = np.searchsorted(part, np.arange(WORD_PARTS + 1))
-        for k in np.unique(part):
-            if k in have:
-                i, here = have[k], slice(edges[k], edges[k + 1])
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
+        for a, b in zip(starts, [*starts[1:], len(part)]):
+            if part[a] in have:
+                i, here = have[part[a]], slice(a, b)
                 place, known = self.words[i].successor(unique[here])
                 number[here][known] = place[known] + self.first[0][i]
                 count[here][known] = self.files[0][i]["counts"][place[known]]
@@ -149,8 +151,8 @@ def _before(nodes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(first, -1, np.append(-1, nodes[:-1]))
 
 
-def _part_of_hash(ids: np.ndarray) -> np.ndarray:
-    return (ids >> np.uint64(57)).astype(np.int64)  # WORD_PARTS parts
+def _part_of_hash(ids: np.ndarray, bits: int) -> np.ndarray:
+    return (ids >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _part_of_context(nodes: np.ndarray, total: int, parts: int) -> np.ndarray:
@@ -218,7 +220,7 @@ def _part_row(part: Part) -> pa.Table:
     return pa.table({k: pa.array([v], t) for (k, v), t in zip(part._asdict().items(), (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()))})
 
 
-def train(documents: DataFrame, text: str = "text", order: int = 3, least: int = 1, weight: float = 20.0) -> Model:
+def train(documents: DataFrame, text: str = "text", order: int = 3, least: int = 1, weight: float = 0.0) -> Model:
     """Learns the words and n-grams of up to ``order`` words from whole texts.
 
     Words are what stands between white space, with A-Z in lower case; each text
@@ -242,9 +244,11 @@ def train(documents: DataFrame, text: str = "text", order: int = 3, least: int =
         write_arrays(path, Monotone.encode(hashes).arrays("hashes") | {"counts": counts})
         return _part_row(Part(0, key[0].as_py(), path, len(hashes), int(counts.sum())))
 
-    counted = _count(texts, 0, lambda ids, bounds: ids, _part_of_hash)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(WORD_PARTS, size // TEXT_PER_PART).bit_length() - 1
+    counted = _count(texts, 0, lambda ids, bounds: ids, lambda ids: _part_of_hash(ids, bits))
     first = sorted(Part(*r) for r in counted.groupBy("part").applyInArrow(write_words, _PART).collect())
-    model = Model([first], sum(p.total for p in first), weight)
+    model = Model([first], sum(p.total for p in first), weight, bits)
     parts = 1 + model.tokens // TOKENS_PER_PART
     for level in range(1, order):
         model = _grown(texts, model, level, parts, least, folder)

@@ -15,8 +15,8 @@ from velora.llm import words as W
 SAMPLE_ROWS = 10_000
 LEAST_DOCUMENTS = 4
 FACTORS = 4
-EPOCHS, BATCH, RATE = 12, 256, 0.1
-SPARSITY = 2e-3
+EPOCHS, BATCH, RATE = 30, 256, 0.1
+SPARSITY = 3e-3
 
 
 class Machine(NamedTuple):
