@@ -1,6 +1,6 @@
 """Physical plans: no Python in the hot path, no single-task stages, pruned scans."""
 
-from velora.plans import alerts, features, profiling
+from velora.plans import alerts, features, profiling, quality
 
 
 def plan_text(df) -> str:
@@ -48,3 +48,8 @@ def test_metrics_plan_no_history_of_users(spark, sf001):
     for job in (alerts.roc_auc, alerts.alert_summary, alerts.confusion_matrix, alerts.monthly_model_metrics, alerts.flag_alerts):
         windows = [line for line in plan_text(job(spark, sf001)).splitlines() if "Window [" in line]
         assert not any("user_id" in line for line in windows), job.__name__
+
+
+def test_sketches_are_not_kept_for_every_payment_id(spark, sf001):
+    lines = [line for line in plan_text(quality.approx_quality_summary(spark, sf001)).splitlines() if "approx_count_distinct" in line]
+    assert lines and all("keys=[]" in line for line in lines)
