@@ -23,6 +23,15 @@ def test_history_shuffles_its_events_once(spark, sf001):
     assert sum("FileScan" in line for line in plan) == 3
 
 
+def test_history_holds_no_table_of_all_events(spark, sf001):
+    """Also where a job asks for some features only, its events are shuffled once, and sorted, not hashed."""
+    df = quality.feature_ranges(spark, sf001)
+    df.collect()
+    plan = plan_text(df).split("== Initial Plan ==")[0].splitlines()
+    assert len([line for line in plan if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]) == 1
+    assert not any("HashAggregate(keys=" in line and "_ev_b" in line and "_ev_t" in line.split("functions=")[0] for line in plan)
+
+
 def test_curves_do_not_rank_in_one_task(spark, sf001):
     plan = plan_text(alerts.roc_auc(spark, sf001))
     assert "EvalPython" not in plan
