@@ -73,7 +73,8 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 11) -> M
 def _descend(row: np.ndarray, column: np.ndarray, toxic: np.ndarray, terms: int, bias: float, sparsity: float, speed: float, draw: np.random.Generator) -> tuple[float, np.ndarray]:
     """Fits the bias and, for each term, a weight (first column) and a vector (the others)."""
     ends = np.searchsorted(row, np.arange(len(toxic) + 1))
-    values = np.concatenate([np.zeros((terms, 1)), draw.normal(0, 0.01, (terms, FACTORS))], axis=1)
+    # Vectors learn from one another: much smaller ones would shrink to nothing before they tell anything.
+    values = np.concatenate([np.zeros((terms, 1)), draw.normal(0, 0.03, (terms, FACTORS))], axis=1)
     squares, bias_square = np.full(values.shape, 1e-6), 1e-6
     for _ in range(EPOCHS if terms else 0):
         order = draw.permutation(len(toxic))
