@@ -32,6 +32,17 @@ def test_history_holds_no_table_of_all_events(spark, sf001):
     assert not any("HashAggregate(keys=" in line and "_ev_b" in line and "_ev_t" in line.split("functions=")[0] for line in plan)
 
 
+def test_payments_are_sorted_once_to_rank_them_and_join_their_history(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = plan_text(features.build_features(spark, sf001)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sorts = [line for line in plan if "Sort [user_id" in line and "_ev_t" in line and "_ev_b" not in line]
+    # One for the payments, in the order of their ranks, and one for the sums of each instant.
+    assert len(sorts) == 2 and sum("transaction_id" in line for line in sorts) == 1
+
+
 def test_curves_do_not_rank_in_one_task(spark, sf001):
     plan = plan_text(alerts.roc_auc(spark, sf001))
     assert "EvalPython" not in plan
