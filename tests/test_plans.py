@@ -1,5 +1,8 @@
 """Physical plans: no Python in the hot path, no single-task stages, pruned scans."""
 
+from pyspark.sql import functions as F
+
+from velora.operators import rolling
 from velora.plans import alerts, features, profiling, quality
 
 
@@ -43,6 +46,18 @@ def test_payments_are_sorted_once_to_rank_them_and_join_their_history(spark, sf0
     assert len(sorts) == 2 and sum("transaction_id" in line for line in sorts) == 1
 
 
+def test_longer_histories_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("if(id % 9 = 0, null, id % 40) AS user", "id div 3 * 1000000 AS t", "id")
+    spec = rolling.RollingSpec(counts={"last_minute": 60_000_000}, positions={"place": ["id"]})
+    usual = rolling.rolling_features(rows, "user", F.col("t"), spec)
+    monkeypatch.setattr(rolling, "TASK_ROWS", 50, raising=False)
+    dealt = rolling.rolling_features(rows, "user", F.col("t"), spec)
+    shuffles = [line for line in plan_text(dealt).splitlines() if "REPARTITION_BY_NUM" in line]
+    # The events by time bucket, for totals and for running sums, and the rows by instant.
+    assert len(shuffles) == 3 and all(", 40)" in line for line in shuffles)
+    assert sorted(dealt.collect(), key=lambda r: r["id"]) == sorted(usual.collect(), key=lambda r: r["id"])
+
+
 def test_curves_do_not_rank_in_one_task(spark, sf001):
     plan = plan_text(alerts.roc_auc(spark, sf001))
     assert "EvalPython" not in plan
